@@ -35,7 +35,10 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
     spine = groups.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     full = spine.join(counts, [*by, "bin"], "left").fillna(0, ["count"])
     totals = counts.groupBy(*by).agg(F.sum("count").alias("_n_in"))
-    full = full.join(totals, by, "left") if by else full.crossJoin(F.broadcast(totals))
+    if by:
+        full = full.join(totals, by, "left")
+    else:
+        full = full.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
     return full.select(
         *by, "bin",
         (lo_c + F.col("bin") * width).alias("lo"),
