@@ -47,19 +47,29 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
         (F.col("count") / (F.col("_n_in") * width)).alias("density"))
 
 
-def correlation_long(df: DataFrame, cols, pairs) -> DataFrame:
+def correlation_long(df: DataFrame, cols, pairs, symmetric: bool = False, diagonal=None) -> DataFrame:
     """Pearson r for the given column pairs in one aggregation pass.
 
-    Returns (a, b, r) rows; r is NULL when either column is constant.
+    Returns (a, b, r) rows; r is NULL when either column is constant.  Each
+    input row is expanded to one (pair, x, y) entry per pair and grouped by
+    pair; the partial aggregation runs map-side, so each partition ships one
+    small buffer per pair.  With ``symmetric`` each pair is also returned as
+    (b, a); ``diagonal`` is a value emitted as (c, c) for every column in
+    ``cols``.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        guard = (F.stddev_pop(a) > 0) & (F.stddev_pop(b) > 0)
-        aggs.append(F.when(guard, F.corr(a, b)).alias(f"c{i}"))
-    wide = df.agg(*aggs)
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{i}").alias("r"))
-                    for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(arr))
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    r = (df.select(F.inline(entries))
+           .groupBy("a", "b")
+           .agg(F.when((F.stddev_pop("x") > 0) & (F.stddev_pop("y") > 0), F.corr("x", "y")).alias("r")))
+    if symmetric:
+        r = r.unionByName(r.select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    if diagonal is not None:
+        spark = df.sparkSession
+        diag = spark.createDataFrame([(c, c, float(diagonal)) for c in cols], "a string, b string, r double")
+        r = r.unionByName(diag)
+    return r
 
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)

@@ -6,10 +6,12 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import ship_package
 from ..sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -60,3 +60,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(base, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Functions run in pandas UDFs are pickled by reference to this package, so
+    the executors need it.  The package is zipped once per application and
+    handed to ``SparkContext.addPyFile``, which distributes it with the job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="photoz-pkg-")
+    archive = os.path.join(out_dir, "photoz.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("photoz", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
