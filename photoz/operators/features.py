@@ -89,6 +89,31 @@ def standardize(train: DataFrame, df: DataFrame, cols) -> DataFrame:
     return joined.select(*others, *scaled)
 
 
+def fit_scaler(train: DataFrame, cols):
+    """Mean and population std of ``cols`` over the training rows (one small row to the driver).
+
+    A zero (or undefined) std becomes 1, so a constant column scales to 0.
+    """
+    import numpy as np
+    cols = list(cols)
+    row = train.agg(*[F.avg(c) for c in cols], *[F.stddev_pop(c) for c in cols]).first()
+    means = np.array([row[i] if row[i] is not None else 0.0 for i in range(len(cols))], dtype=np.float64)
+    sds = np.array([row[len(cols) + i] or 0.0 for i in range(len(cols))], dtype=np.float64)
+    return means, np.where(sds > 0, sds, 1.0)
+
+
+def apply_scaler(df: DataFrame, cols, means, scales) -> DataFrame:
+    """``(x - mean) / scale`` for each of ``cols``, other columns unchanged."""
+    return df.withColumns({c: (F.col(c) - F.lit(float(m))) / F.lit(float(s))
+                           for c, m, s in zip(cols, means, scales)})
+
+
+def standardize_columns(df: DataFrame, cols):
+    """Standardise ``cols`` by their own mean and population std; returns (df, means, scales)."""
+    means, scales = fit_scaler(df, cols)
+    return apply_scaler(df, cols, means, scales), means, scales
+
+
 def colour_table(df: DataFrame, keep=("objid",)) -> DataFrame:
     """Dust-corrected colours clipped and unclipped, and unclipped model colours."""
     d = {b: present(f"dered_{b}") for b in BANDS}
