@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import mixtures as MX
 from ..functions.columns import RAW_FIELDS
 from ..operators import images as IM
-from ..session import scratch_path
+from ..session import scratch_path, table_path
 from ..sources.requests import decode_stamps, explode_images, parse_tabular, route
 from .common import table
 
@@ -68,6 +68,30 @@ def validate_requests(spark: SparkSession, data_dir: str, out_path: str | None =
             .unionByName(spark.read.parquet(f"{out_path}/quarantine")))
 
 
+VALIDATED_SCHEMA = ("request_id long, received_at timestamp, n_images int, n_absent int, "
+                    "route string, error string")
+
+
+def request_stream_validation(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                              checkpoint: str | None = None, source: str | None = None) -> DataFrame:
+    """Validate and route requests read as a stream, then return everything the stream wrote.
+
+    Runs until all available input is processed (``availableNow``); calling
+    again with the same ``out_path`` and ``checkpoint`` processes only new
+    input.  ``source`` defaults to the requests table of ``data_dir``.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    from ..streaming import requests as SR
+    out_path = out_path or scratch_path(spark, "request_stream")
+    checkpoint = checkpoint or f"{out_path}/_checkpoint"
+    source = source or table_path(data_dir, "requests")
+    schema = spark.read.parquet(source).schema
+    stream = SR.request_stream(spark, source, schema)
+    SR.start_validation(stream, out_path, checkpoint, validated).awaitTermination()
+    return SR.read_split(spark, out_path, _parse_datatype_string(VALIDATED_SCHEMA))
+
+
 def stamp_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per image of every valid request stamp, uncropped."""
     req = _requests(spark, data_dir).select("request_id", "content")
