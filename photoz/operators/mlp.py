@@ -55,11 +55,45 @@ def forward(params, x):
     return acts
 
 
-def gradients(params, x, y, l2: float):
-    """Gradients of mean squared error / 2 plus ``l2 / 2 * sum(W^2) / n``."""
+def _logsumexp(a, axis=1):
+    m = a.max(axis=axis, keepdims=True)
+    return (m + np.log(np.exp(a - m).sum(axis=axis, keepdims=True)))[:, 0]
+
+
+def mixture_parts(out, k: int):
+    """Network outputs to mixture weights (softmax), means and widths (softplus + 1e-4)."""
+    a, mu, s = out[:, :k], out[:, k:2 * k], out[:, 2 * k:3 * k]
+    log_pi = a - _logsumexp(a)[:, None]
+    sigma = np.logaddexp(0.0, s) + 1e-4
+    return log_pi, mu, sigma, s
+
+
+def output_loss(out, y, loss: str, k: int):
+    """Per-row loss and its gradient with respect to the network outputs.
+
+    ``mse``: half the squared error of a single output.  ``mdn``: negative
+    log-likelihood of ``y`` under a ``k``-component Gaussian mixture.
+    """
+    if loss == "mse":
+        diff = out[:, 0] - y
+        return 0.5 * diff ** 2, diff[:, None]
+    log_pi, mu, sigma, s = mixture_parts(out, k)
+    z = (y[:, None] - mu) / sigma
+    lw = log_pi - 0.5 * np.log(2 * np.pi) - np.log(sigma) - 0.5 * z ** 2
+    lse = _logsumexp(lw)
+    gamma = np.exp(lw - lse[:, None])
+    d_a = np.exp(log_pi) - gamma
+    d_mu = -gamma * z / sigma
+    d_sigma = gamma * (1.0 - z ** 2) / sigma
+    d_s = d_sigma / (1.0 + np.exp(-s))
+    return -lse, np.concatenate([d_a, d_mu, d_s], axis=1)
+
+
+def gradients(params, x, y, l2: float, loss: str = "mse", k: int = 1):
+    """Gradients of the mean loss plus ``l2 / 2 * sum(W^2) / n``."""
     acts = forward(params, x)
     n = len(x)
-    delta = (acts[-1][:, 0] - y)[:, None] / n
+    delta = output_loss(acts[-1], y, loss, k)[1] / n
     grads = [None] * len(params)
     n_layers = len(params) // 2
     for i in reversed(range(n_layers)):
@@ -71,13 +105,13 @@ def gradients(params, x, y, l2: float):
     return grads
 
 
-def adam_pass(params, m, v, t, x, y, batch: int, rate: float, l2: float, rng,
+def adam_pass(params, m, v, t, x, y, batch: int, rate: float, l2: float, rng, loss: str = "mse", k: int = 1,
               b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
     """One shuffled pass of mini-batch Adam over (x, y); returns the new state."""
     order = rng.permutation(len(x))
     for start in range(0, len(x), batch):
         idx = order[start:start + batch]
-        g = gradients(params, x[idx], y[idx], l2)
+        g = gradients(params, x[idx], y[idx], l2, loss, k)
         t += 1
         for j in range(len(params)):
             m[j] = b1 * m[j] + (1 - b1) * g[j]
@@ -111,11 +145,32 @@ class MLPModel:
     y_scale: float = 1.0
     rounds: int = 0
     best_val: float = float("nan")
+    loss: str = "mse"
+    k: int = 1
 
     def predict_array(self, x: np.ndarray) -> np.ndarray:
         z = (x - self.means) / self.scales
         return forward(self.params, z)[-1][:, 0] * self.y_scale + self.y_mean
 
+    def mixture_array(self, x: np.ndarray) -> np.ndarray:
+        """Raw mixture rows: k weights, k means and k widths in target units."""
+        z = (x - self.means) / self.scales
+        log_pi, mu, sigma, _ = mixture_parts(forward(self.params, z)[-1], self.k)
+        return np.concatenate([np.exp(log_pi), mu * self.y_scale + self.y_mean, sigma * self.y_scale], axis=1)
+
+    def predict_mixture(self, df: DataFrame, vector: str, out: str = "raw") -> DataFrame:
+        """Add ``out``: the raw mixture of each row's ``vector`` (an array column)."""
+        model = self
+
+        @F.pandas_udf(T.ArrayType(T.FloatType()))
+        def score(vec: pd.Series) -> pd.Series:
+            if len(vec) == 0:
+                return pd.Series([], dtype=object)
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in vec])
+            return pd.Series(list(model.mixture_array(x).astype(np.float32)))
+
+        return df.withColumn(out, score(F.col(vector)))
+
     def predict(self, df: DataFrame, out: str = "pred") -> DataFrame:
         model = self
 
@@ -130,8 +185,12 @@ class MLPModel:
 def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 64, 32), l2: float = 1e-4,
             batch: int = 1024, rate: float = 1e-3, max_epochs: int = 100, patience: int = 12,
             validation_fraction: float = 0.1, seed: int = 42, key: str = "objid",
-            batches_per_partition: int = 8) -> MLPModel:
-    """Fit a standardised MLP regressor of ``target``; see the module notes for the scheme."""
+            batches_per_partition: int = 8, loss: str = "mse", k: int = 1) -> MLPModel:
+    """Fit a standardised MLP of ``target``; see the module notes for the scheme.
+
+    ``loss='mdn'`` trains a ``k``-component mixture-density output instead of
+    a single regression output.
+    """
     spark = train.sparkSession
     features = tuple(features)
     means, scales = fit_scaler(train, features)
@@ -145,7 +204,7 @@ def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 6
     checkpoint_root(spark)
     data = data.repartition(n_parts, key).checkpoint(eager=True)
 
-    sizes = [len(features), *layers, 1]
+    sizes = [len(features), *layers, 3 * k if loss == "mdn" else 1]
     params = init_params(sizes, seed)
     shapes = [p.shape for p in params]
     m = [np.zeros_like(p) for p in params]
@@ -169,12 +228,12 @@ def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 6
             x = pdf[feats].to_numpy(dtype=np.float64)
             y = pdf[target].to_numpy(dtype=np.float64)
             val = pdf["_val"].to_numpy(dtype=bool)
-            sse = float(((forward(p_, x[val])[-1][:, 0] - y[val]) ** 2).sum()) if val.any() else 0.0
+            sse = float(output_loss(forward(p_, x[val])[-1], y[val], loss, k)[0].sum()) if val.any() else 0.0
             n_tr = int((~val).sum())
             t_ = step
             if n_tr:
                 rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-                p_, m_, v_, t_ = adam_pass(p_, m_, v_, step, x[~val], y[~val], batch, rate, l2, rng)
+                p_, m_, v_, t_ = adam_pass(p_, m_, v_, step, x[~val], y[~val], batch, rate, l2, rng, loss, k)
             yield pd.DataFrame({"state": [np.concatenate([_flat(p_), _flat(m_), _flat(v_)]).tolist()],
                                 "n_train": [n_tr], "steps": [t_ - step], "sse": [sse], "n_val": [int(val.sum())]})
 
@@ -198,4 +257,5 @@ def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 6
         m = _unflat(avg[n_p:2 * n_p], shapes)
         v = _unflat(avg[2 * n_p:], shapes)
         t += int(max(r["steps"] for r in rows))
-    return MLPModel(features, best_params, means, scales, float(y_mean), float(y_scale), rounds, float(best))
+    return MLPModel(features, best_params, means, scales, float(y_mean), float(y_scale), rounds, float(best),
+                    loss, k)
