@@ -179,3 +179,24 @@ def outlier_study_report(spark: SparkSession, data_dir: str, run_id: str = "outl
                          "bias", "n_outliers", "outlier_rate")
     sinks.append_run(sinks.metrics_rows(long, run_id, {"hard_size": str(hard_size)}), history)
     return report
+
+
+def worst_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` galaxies with the largest |dz| per model (ties by objid), ranked from 1.
+
+    Each model's list is a bounded top-k (per-partition selection, then a
+    merge of at most ``k`` rows per partition), never a sort of all rows.
+    """
+    from pyspark.sql.window import Window
+    res = M.residuals(M.oof_long(_oof(spark, data_dir)))
+    parts = []
+    for m in M.MODELS:
+        top = (res.where(F.col("model") == m)
+                  .orderBy(F.abs("dz").desc(), F.col("objid").asc()).limit(k))
+        w = Window.orderBy(F.abs("dz").desc(), F.col("objid").asc())
+        parts.append(top.select("model", F.row_number().over(w).cast("int").alias("rank"),
+                                "objid", "redshift", "pred", "dz"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -19,6 +19,7 @@ CASES = [
     ("hard_set_diff", ["objid"]),
     ("outlier_jaccard", ["model_a", "model_b"]),
     ("dz_histogram", ["model", "bin"]),
+    ("worst_predictions", ["model", "rank"]),
 ]
 
 
