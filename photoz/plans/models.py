@@ -19,7 +19,6 @@ from ..functions.columns import BANDS, FEATURES, concentration, present
 from ..operators import metrics as M
 from ..operators import mlp as MLP
 from ..operators import training as TR
-from ..operators.analysis import correlation_long
 from ..operators.features import candidate_features as candidate_table
 from ..operators.ranking import assign_folds, split
 from ..session import checkpoint_root, scratch_path
@@ -284,6 +283,20 @@ def shortlist(ranking, corr: dict, top: int = 15, max_corr: float = 0.95) -> lis
     return kept[:top]
 
 
+def correlation_matrix(df: DataFrame, feats) -> dict:
+    """Pearson r of every feature pair, from one distributed Gram-matrix pass.
+
+    MLlib's correlation aggregates per-partition sums in a tree, so only the
+    p x p matrix reaches the driver.  A constant column gives NaN, read as 0.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    vec = VectorAssembler(inputCols=list(feats), outputCol="_v").transform(df.select(*feats)).select("_v")
+    mat = Correlation.corr(vec, "_v").first()[0].toArray()
+    return {(a, b): (0.0 if mat[i, j] != mat[i, j] else float(mat[i, j]))
+            for i, a in enumerate(feats) for j, b in enumerate(feats) if i < j}
+
+
 def feature_shortlist(spark: SparkSession, data_dir: str, top: int = 15, max_corr: float = 0.95) -> DataFrame:
     """Up to ``top`` features by importance, none correlated at ``max_corr`` or more with another.
 
@@ -293,8 +306,6 @@ def feature_shortlist(spark: SparkSession, data_dir: str, top: int = 15, max_cor
     cands = _candidates(spark, data_dir)
     feats = [c for c in cands.columns if c not in ("objid", "redshift")]
     ranking = [r["feature"] for r in forest_importance(spark, data_dir).orderBy("rank").collect()]
-    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i + 1:]]
-    corr = {(r["a"], r["b"]): r["r"] for r in correlation_long(cands, feats, pairs).collect()}
-    kept = shortlist(ranking, corr, top, max_corr)
+    kept = shortlist(ranking, correlation_matrix(cands, feats), top, max_corr)
     return spark.createDataFrame([(f, i + 1) for i, f in enumerate(kept)], "feature string, position int")
 

@@ -110,3 +110,21 @@ def test_holdout_and_importance(spark, sf01):
     assert set(imp.nsmallest(5, "rank")["feature"]) & {"g_r", "dered_r", "u_g"}
     assert sorted(imp["rank"]) == list(range(1, len(imp) + 1))
     assert len(FEATURES) == 16
+
+
+def test_shortlist_keeps_no_correlated_pair(spark, sf01):
+    out = models.feature_shortlist(spark, sf01).toPandas()
+    assert 0 < len(out) <= 15 and list(out["position"]) == list(range(1, len(out) + 1))
+    cands = models._candidates(spark, sf01).toPandas()
+    corr = cands[list(out["feature"])].corr().abs().to_numpy()
+    np.fill_diagonal(corr, 0.0)
+    assert (np.nan_to_num(corr) < 0.95).all()
+
+
+def test_correlation_matrix_matches_pandas(spark, sf01):
+    cands = models._candidates(spark, sf01)
+    feats = [c for c in cands.columns if c not in ("objid", "redshift")][:8]
+    got = models.correlation_matrix(cands, feats)
+    want = cands.select(*feats).toPandas().corr()
+    for (a, b), r in got.items():
+        assert r == pytest.approx(want.loc[a, b], abs=1e-9) or np.isnan(want.loc[a, b])
