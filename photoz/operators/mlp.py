@@ -185,11 +185,14 @@ class MLPModel:
 def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 64, 32), l2: float = 1e-4,
             batch: int = 1024, rate: float = 1e-3, max_epochs: int = 100, patience: int = 12,
             validation_fraction: float = 0.1, seed: int = 42, key: str = "objid",
-            batches_per_partition: int = 8, loss: str = "mse", k: int = 1) -> MLPModel:
+            batches_per_partition: int = 8, loss: str = "mse", k: int = 1,
+            max_partitions: int = 64) -> MLPModel:
     """Fit a standardised MLP of ``target``; see the module notes for the scheme.
 
     ``loss='mdn'`` trains a ``k``-component mixture-density output instead of
-    a single regression output.
+    a single regression output.  At most ``max_partitions`` partitions
+    train in parallel, which bounds what each round sends to the driver to
+    ``max_partitions`` weight vectors however large the training table is.
     """
     spark = train.sparkSession
     features = tuple(features)
@@ -199,7 +202,7 @@ def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 6
     data = apply_scaler(train.select(key, *features, target), [*features, target],
                         [*means, y_mean], [*scales, y_scale]).withColumn("_val", held)
     n_rows = data.count()
-    max_parts = spark.sparkContext.defaultParallelism * 4
+    max_parts = min(max_partitions, spark.sparkContext.defaultParallelism * 4)
     n_parts = int(max(1, min(max_parts, n_rows // (batch * batches_per_partition))))
     checkpoint_root(spark)
     data = data.repartition(n_parts, key).checkpoint(eager=True)

@@ -45,6 +45,14 @@ def _qr_blocks(cols, target):
     return block
 
 
+def _merge_blocks(batches):
+    """Stack triangular factors of one partition and reduce them to one."""
+    rows = [np.array(r, dtype=np.float64) for pdf in batches for r in pdf["row"]]
+    if rows:
+        r = np.linalg.qr(np.vstack(rows), mode="r")
+        yield pd.DataFrame({"row": [x.tolist() for x in r]})
+
+
 @dataclass
 class LinearModel:
     features: tuple
@@ -63,12 +71,15 @@ class LinearModel:
         return df.withColumn(out, expr)
 
 
-def fit_linear(train: DataFrame, features, target: str = TARGET, standardise: bool = True) -> LinearModel:
+def fit_linear(train: DataFrame, features, target: str = TARGET, standardise: bool = True,
+               merge_width: int = 64) -> LinearModel:
     """Ordinary least squares (with intercept, no penalty) by tall-skinny QR.
 
     Each partition reduces its rows to one small triangular factor of
     ``[1, X, y]`` inside a pandas batch; only those (p+2)-wide factors reach
-    the driver, which finishes with one more QR and a triangular solve.  This
+    the driver, which finishes with one more QR and a triangular solve (with
+    more than ``merge_width`` partitions, factors are first merged on
+    ``merge_width`` executors, so the driver receives a bounded amount).  This
     is the numerically stable least-squares solution (no normal equations), so
     nearly collinear features such as magnitudes and their colours do not
     lose precision.  With ``standardise`` the features are first centred and
@@ -79,7 +90,10 @@ def fit_linear(train: DataFrame, features, target: str = TARGET, standardise: bo
     data = train.select(*features, target)
     if standardise:
         data, means, scales = standardize_columns(data, features)
-    blocks = data.mapInPandas(_qr_blocks(features, target), "row array<double>").collect()
+    blocks = data.mapInPandas(_qr_blocks(features, target), "row array<double>")
+    if blocks.rdd.getNumPartitions() > merge_width:
+        blocks = blocks.coalesce(merge_width).mapInPandas(_merge_blocks, "row array<double>")
+    blocks = blocks.collect()
     if not blocks:
         raise ValueError("no training rows")
     stacked = np.array([b["row"] for b in blocks], dtype=np.float64)

@@ -128,3 +128,10 @@ def test_correlation_matrix_matches_pandas(spark, sf01):
     want = cands.select(*feats).toPandas().corr()
     for (a, b), r in got.items():
         assert r == pytest.approx(want.loc[a, b], abs=1e-9) or np.isnan(want.loc[a, b])
+
+
+def test_linear_two_level_merge_equals_one_level(spark):
+    df = _planted(spark).repartition(12)
+    flat = TR.fit_linear(df, ["a", "b"])
+    merged = TR.fit_linear(df, ["a", "b"], merge_width=3)
+    np.testing.assert_allclose(flat.coef, merged.coef, rtol=1e-9)
