@@ -175,10 +175,14 @@ def fit_boosted(train: DataFrame, features, target: str = TARGET, max_iter: int
     """
     held = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % 1000) < int(validation_fraction * 1000)
     data = train.select(key, *features, target).withColumn("is_val", held)
+    # A tiny training part may hold back no row at all; boost without early stopping then.
+    has_val = data.where("is_val").limit(1).count() > 0 and data.where(~F.col("is_val")).limit(1).count() > 0
+    extra = {"validationIndicatorCol": "is_val", "validationTol": tol} if has_val else {}
+    if not has_val:
+        data = data.withColumn("is_val", F.lit(False))
     gbt = GBTRegressor(featuresCol="features_vec", labelCol=target, maxIter=max_iter, stepSize=rate,
-                       maxBins=max_bins, maxDepth=max_depth, validationIndicatorCol="is_val",
-                       validationTol=tol, seed=seed, lossType="squared",
-                       maxMemoryInMB=tree_memory_mb(train.sparkSession))
+                       maxBins=max_bins, maxDepth=max_depth, seed=seed, lossType="squared",
+                       maxMemoryInMB=tree_memory_mb(train.sparkSession), **extra)
     model = Pipeline(stages=[_assembler(features), gbt]).fit(data)
     return MLlibModel(tuple(features), model, {"rounds": model.stages[-1].getNumTrees})
 
