@@ -108,3 +108,13 @@ def feature_columns(raw: dict, mode: str = "serve", limit: float = SENTINEL_LIMI
     out["fracDeV_r"] = clean["fracDeV_r"]
     out["conc_r"] = concentration(clean["petroR90_r"], clean["petroR50_r"])
     return {f: out[f] for f in FEATURES}
+
+
+def encode_target(z) -> Column:
+    """Redshift to the model target ``log1p(z)``."""
+    return F.log1p(col_of(z))
+
+
+def decode_target(t) -> Column:
+    """Model target back to redshift, ``expm1(t)``."""
+    return F.expm1(col_of(t))

@@ -73,3 +73,11 @@ def correlation_long(df: DataFrame, cols, pairs, symmetric: bool = False, diagon
 
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of ``col`` (NULL included) and each value's share of all rows."""
+    from pyspark.sql.window import Window
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("n") / total)

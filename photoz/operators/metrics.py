@@ -130,3 +130,17 @@ def outlier_jaccard(oof: DataFrame, models=MODELS, threshold: float = OUTLIER_TH
     return (wide.select(F.inline(rows))
                 .withColumn("jaccard", F.when(F.col("n_either") > 0,
                                               F.col("n_both") / F.col("n_either"))))
+
+
+def compare_runs(base: DataFrame, variant: DataFrame, keys=("model",),
+                 metrics=("mae", "sigma_mad", "bias", "outlier_rate")) -> DataFrame:
+    """Per key: each metric of ``base`` and ``variant``, their difference and ``base / variant``."""
+    keys = list(keys)
+    b = base.select(*keys, *[F.col(m).alias(f"{m}_base") for m in metrics])
+    v = variant.select(*keys, *[F.col(m).alias(f"{m}_variant") for m in metrics])
+    out = b.join(v, keys, "full")
+    for m in metrics:
+        out = out.withColumn(f"{m}_delta", F.col(f"{m}_variant") - F.col(f"{m}_base"))
+        out = out.withColumn(f"{m}_ratio", F.when(F.col(f"{m}_variant") != 0,
+                                                  F.col(f"{m}_base") / F.col(f"{m}_variant")))
+    return out

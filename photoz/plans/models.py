@@ -23,6 +23,7 @@ from ..operators.features import candidate_features as candidate_table
 from ..operators.ranking import assign_folds, split
 from ..session import checkpoint_root, scratch_path
 from ..sources import sinks
+from ..sources.tables import union_chunks
 from .catalog import frozen_catalog
 from .common import table
 from .features import error_aware_table, training_table
@@ -69,10 +70,7 @@ def out_of_fold(spark: SparkSession, folded: DataFrame, models, features=FEATURE
     parts = [TR.cross_val_predict(folded, fitter(m, features, trees), m, list(features),
                                   train_filter=train_filter, score_filter=score_filter)
              for m in models]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _persist(spark, out, name)
+    return _persist(spark, union_chunks(parts), name)
 
 
 def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict) -> None:
@@ -134,7 +132,7 @@ def exclusion_study(spark: SparkSession, data_dir: str, models=BASES) -> DataFra
         m = M.photoz_metrics(oof, by=["model"])
         parts.append(m.select(F.lit(regime).alias("regime"), "model", F.col("n").alias("n_scored"),
                               "sigma_mad", "outlier_rate"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = union_chunks(parts)
     keep = out.where(F.col("regime") == "keep").select("model", F.col("sigma_mad").alias("_keep"))
     return (out.join(keep, "model")
                .withColumn("ratio", F.when(F.col("regime") == "keep", F.lit(1.0))
@@ -174,17 +172,11 @@ def stack_out_of_fold(spark: SparkSession, folded: DataFrame, bases=BASES, train
             refit.append(model.predict(outer_test.select("objid", "fold", "redshift", *FEATURES))
                          .select("objid", F.lit(b).alias("model"), F.col("fold").cast("int").alias("fold"),
                                  "redshift", "pred"))
-        base_oof = refit[0]
-        for p in refit[1:]:
-            base_oof = base_oof.unionByName(p)
-        base_oof = _persist(spark, base_oof, "outer_oof")
+        base_oof = _persist(spark, union_chunks(refit), "outer_oof")
         stacked = blend.predict(_wide(base_oof, bases)).select(
             "objid", F.lit("STACK").alias("model"), "fold", "redshift", "pred")
         outs.append(_persist(spark, base_oof.unionByName(stacked), "stack_fold"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return _persist(spark, out, "stack_oof")
+    return _persist(spark, union_chunks(outs), "stack_oof")
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -47,3 +47,18 @@ def read_id_set(spark: SparkSession, path: str, column: str = "objid") -> DataFr
     """Distinct ids from a one-column CSV with a header, read as 64-bit integers."""
     df = spark.read.csv(path, header=True, schema=f"{column} long")
     return df.where(F.col(column).isNotNull()).distinct()
+
+
+def union_chunks(parts) -> DataFrame:
+    """Union extracts pulled in chunks (by name, so column order may differ).
+
+    Chunks of one extract may overlap at their edges; callers de-duplicate
+    on the key afterwards, as the table readers above do.
+    """
+    parts = list(parts)
+    if not parts:
+        raise ValueError("no chunks to union")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
