@@ -63,3 +63,29 @@ def test_impute_fills_only_missing(spark):
     assert out[2]["conc_r"] == float(FEATURES.index("conc_r"))
     assert out[1]["g_r"] == pytest.approx(0.5)
     assert FE.impute(feats, medians).where(F.col("dered_u").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name,keys", [("training_features", ["objid"]), ("colour_features", ["objid"]),
+                                       ("star_galaxy_separation", ["objid"])])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, keys):
+    from photoz.plans import features
+    from photoz.plans.common import reference_sql
+
+    from .oracle import assert_same
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(features, name)(spark, data_dir), data_dir, reference_sql(name), keys,
+                rel=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("name,keys", [("training_medians", ["feature"]), ("standardized_features", ["objid"]),
+                                       ("assign_folds", ["objid"]), ("holdout_split", ["objid"])])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_fitted_features_match_reference_sql(spark, request, folder, name, keys):
+    from photoz.plans import features
+    from photoz.plans.common import reference_sql
+
+    from .oracle import assert_same
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(features, name)(spark, data_dir), data_dir, reference_sql(name), keys,
+                rel=1e-9, abs_tol=1e-9)
