@@ -59,18 +59,42 @@ def folded_features(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return spark.read.parquet(_persist_path(spark, df, name))
+
+
+def _persist_path(spark: SparkSession, df: DataFrame, name: str) -> str:
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+_OOF: dict = {}
 
 
 def out_of_fold(spark: SparkSession, folded: DataFrame, models, features=FEATURES, train_filter=None,
-                score_filter=None, trees: int = 150, name: str = "oof") -> DataFrame:
-    """Long OOF table (objid, model, fold, redshift, pred) for ``models``, persisted."""
-    parts = [TR.cross_val_predict(folded, fitter(m, features, trees), m, list(features),
-                                  train_filter=train_filter, score_filter=score_filter)
-             for m in models]
-    return _persist(spark, union_chunks(parts), name)
+                score_filter=None, trees: int = 150, name: str = "oof", reuse=None) -> DataFrame:
+    """Long OOF table (objid, model, fold, redshift, pred) for ``models``, persisted.
+
+    ``reuse`` names the input and regime (e.g. ``(data_dir, "keep")``); each
+    model's persisted table is then kept for the session and reused by any
+    later job asking for the same model, features and regime on the same
+    input, instead of being fitted again.
+    """
+    parts = []
+    for m in models:
+        key = None
+        if reuse is not None:
+            key = (spark.sparkContext.applicationId, *reuse, m, tuple(features), trees)
+        if key is not None and key in _OOF:
+            parts.append(spark.read.parquet(_OOF[key]))
+            continue
+        oof = TR.cross_val_predict(folded, fitter(m, features, trees), m, list(features),
+                                   train_filter=train_filter, score_filter=score_filter)
+        path = _persist_path(spark, oof, f"{name}_{m}")
+        if key is not None:
+            _OOF[key] = path
+        parts.append(spark.read.parquet(path))
+    return union_chunks(parts)
 
 
 def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict) -> None:
@@ -78,30 +102,36 @@ def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict)
     sinks.append_run(sinks.metrics_rows(metrics, run_id, params), history)
 
 
+def _shared(data_dir: str, regime: str = "keep") -> tuple:
+    """Reuse key of out-of-fold tables on the session's folded training table of ``data_dir``."""
+    return (os.path.abspath(data_dir), "folded", regime)
+
+
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold least squares on standardised features (model 'LR')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["LR"])
+    return out_of_fold(spark, folded_features(spark, data_dir), ["LR"], reuse=_shared(data_dir))
 
 
 def forest_regressor(spark: SparkSession, data_dir: str, trees: int = 150) -> DataFrame:
     """Out-of-fold random forest, every feature tried at each split (model 'RF')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["RF"], trees=trees)
+    return out_of_fold(spark, folded_features(spark, data_dir), ["RF"], trees=trees, reuse=_shared(data_dir))
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold gradient-boosted trees with early stopping (model 'HGB')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["HGB"])
+    return out_of_fold(spark, folded_features(spark, data_dir), ["HGB"], reuse=_shared(data_dir))
 
 
 def mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold multilayer perceptron, 128-64-32 hidden units (model 'MLP')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["MLP"])
+    return out_of_fold(spark, folded_features(spark, data_dir), ["MLP"], reuse=_shared(data_dir))
 
 
 def cross_val_predictions(spark: SparkSession, data_dir: str, run_id: str = "cross-val",
                           models=ALL_MODELS) -> DataFrame:
     """Out-of-fold predictions of every model on shared folds, recorded in the run history."""
-    oof = out_of_fold(spark, folded_features(spark, data_dir), models, name="oof_all")
+    oof = _persist(spark, out_of_fold(spark, folded_features(spark, data_dir), models, name="oof_all",
+                                      reuse=_shared(data_dir)), "oof_all")
     _record(spark, M.photoz_metrics(oof, by=["model"]), run_id, {"k": "3", "seed": "42"})
     return oof
 
@@ -128,7 +158,8 @@ def exclusion_study(spark: SparkSession, data_dir: str, models=BASES) -> DataFra
                "drop_train": (~F.col("hard"), None)}
     parts = []
     for regime, (tr, sc) in regimes.items():
-        oof = out_of_fold(spark, folded, models, train_filter=tr, score_filter=sc, name=f"oof_{regime}")
+        oof = out_of_fold(spark, folded, models, train_filter=tr, score_filter=sc, name=f"oof_{regime}",
+                          reuse=_shared(data_dir, regime))
         m = M.photoz_metrics(oof, by=["model"])
         parts.append(m.select(F.lit(regime).alias("regime"), "model", F.col("n").alias("n_scored"),
                               "sigma_mad", "outlier_rate"))
