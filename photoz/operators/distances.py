@@ -25,11 +25,10 @@ def add_positions(df: DataFrame, mode: str = "comoving", z: str = "redshift",
 def scale_positions(df: DataFrame, radius: float = 16.0, floor: float = 1e-6) -> DataFrame:
     """Scale positions so the farthest point lies at ``radius``.
 
-    The largest distance is one global aggregate: a single row that the
-    optimizer broadcasts to every partition, whatever the table's size.
+    The largest distance is one global aggregate (partial maxima per
+    partition, one number to the driver); the scaling is then a plain
+    projection with that factor as a literal.
     """
-    far = df.agg(F.greatest(F.max("distance_gly"), F.lit(floor)).alias("_far"))
-    factor = F.lit(radius) / F.col("_far")
-    return (df.crossJoin(F.broadcast(far))
-              .withColumns({"sx": F.col("x") * factor, "sy": F.col("y") * factor, "sz": F.col("z_pos") * factor})
-              .drop("_far"))
+    far = df.agg(F.max("distance_gly")).first()[0]
+    factor = F.lit(radius / max(far if far is not None else 0.0, floor))
+    return df.withColumns({"sx": F.col("x") * factor, "sy": F.col("y") * factor, "sz": F.col("z_pos") * factor})
