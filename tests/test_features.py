@@ -89,3 +89,16 @@ def test_fitted_features_match_reference_sql(spark, request, folder, name, keys)
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(features, name)(spark, data_dir), data_dir, reference_sql(name), keys,
                 rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("name,keys", [("mask_sentinels", ["objid"]), ("drop_incomplete", ["idx"]),
+                                       ("error_aware_features", ["objid"]), ("inverse_variance_weights", ["objid"])])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_cleaning_matches_reference_sql(spark, request, folder, name, keys):
+    from photoz.plans import features
+    from photoz.plans.common import reference_sql
+
+    from .oracle import assert_same
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(features, name)(spark, data_dir), data_dir, reference_sql(name), keys,
+                rel=1e-12, abs_tol=1e-12)
