@@ -60,22 +60,32 @@ def hard_set_smd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised mean difference of hard against normal galaxies per numeric column."""
     pop = hard_population(spark, data_dir)
     cols = _numeric_columns(pop, {"objid", "idx", "perm"})
+    # Wide decimals (spectrum ids near 2^63) differ in digits a double cannot
+    # hold, so they are shifted by their minimum in exact decimal arithmetic
+    # first; the difference of means and the deviation do not change.
+    decimals = [c for c in cols if isinstance(pop.schema[c].dataType, T.DecimalType)]
+    shifts = pop.agg(*[F.min(c).alias(c) for c in decimals]).first() if decimals else {}
     aggs = []
     for c in cols:
-        v = F.col(c).cast("double")
+        shift = shifts[c] if c in decimals and shifts[c] is not None else None
+        v = (F.col(c) - F.lit(shift)).cast("double") if shift is not None else F.col(c).cast("double")
         v = F.when(~F.isnan(v), v)
-        aggs += [F.avg(F.when(F.col("hard"), v)).alias(f"h_{c}"),
-                 F.avg(F.when(~F.col("hard"), v)).alias(f"m_{c}"),
-                 F.stddev_samp(F.when(~F.col("hard"), v)).alias(f"s_{c}")]
+        base = F.lit(float(shift)) if shift is not None else F.lit(0.0)
+        aggs += [(base + F.avg(F.when(F.col("hard"), v))).alias(f"h_{c}"),
+                 (base + F.avg(F.when(~F.col("hard"), v))).alias(f"m_{c}"),
+                 F.stddev_samp(F.when(~F.col("hard"), v)).alias(f"s_{c}"),
+                 (F.avg(F.when(F.col("hard"), v)) - F.avg(F.when(~F.col("hard"), v))).alias(f"d_{c}")]
     wide = pop.agg(*aggs)
     arr = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"h_{c}").alias("mean_hard"),
-                             F.col(f"m_{c}").alias("mean_normal"), F.col(f"s_{c}").alias("sd_normal"))
+                             F.col(f"m_{c}").alias("mean_normal"), F.col(f"s_{c}").alias("sd_normal"),
+                             F.col(f"d_{c}").alias("diff"))
                     for c in cols])
     long = wide.select(F.inline(arr))
     sd = F.col("sd_normal")
     ok = F.col("mean_hard").isNotNull() & sd.isNotNull() & (sd > 0) & ~F.isnan(sd) & (sd != F.lit(float("inf")))
-    smd = (F.col("mean_hard") - F.col("mean_normal")) / sd
-    out = long.where(ok).withColumn("smd", smd).where(~F.isnan("smd") & (F.abs("smd") != F.lit(float("inf"))))
+    smd = F.col("diff") / sd
+    out = (long.where(ok).withColumn("smd", smd).drop("diff")
+               .where(~F.isnan("smd") & (F.abs("smd") != F.lit(float("inf")))))
     return _rank_by_abs(out, "smd", "column")
 
 

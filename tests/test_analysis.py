@@ -14,3 +14,10 @@ def test_matches_reference_sql(spark, request, folder, name, keys):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(analysis, name)(spark, data_dir), data_dir, reference_sql(name), keys,
                 rel=1e-8, abs_tol=1e-10)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_smd_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(analysis.hard_set_smd(spark, data_dir), data_dir, reference_sql("hard_set_smd"), ["column"],
+                rel=1e-7, abs_tol=1e-9)
