@@ -102,3 +102,14 @@ def test_cleaning_matches_reference_sql(spark, request, folder, name, keys):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(features, name)(spark, data_dir), data_dir, reference_sql(name), keys,
                 rel=1e-12, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_candidates_match_reference_sql(spark, request, folder):
+    from photoz.plans import features
+    from photoz.plans.common import reference_sql
+
+    from .oracle import assert_same
+    data_dir = request.getfixturevalue(folder)
+    assert_same(features.candidate_features(spark, data_dir), data_dir, reference_sql("candidate_features"),
+                ["objid"], rel=1e-12, abs_tol=1e-12)
