@@ -162,7 +162,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     pieces, scores = vocabulary_pieces(vocabulary)
     lattice = Lattice(pieces)
     scores = fit_pieces(words, lattice, scores, n_ends)
-    end = np.log10(max(n_ends, 0.5) / (n_train + n_distinct)), np.log10(max(n_ends, 0.5) / max(n_train, 1))
+    end = np.log10(max(n_ends, 0.5) / max(n_train + n_distinct, 1)), np.log10(max(n_ends, 0.5) / max(n_train, 1))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
