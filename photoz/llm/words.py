@@ -39,17 +39,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
     """Split at runs of ASCII white space, with A-Z in lower case if asked; a null text has no words."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    words = code_words(pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts))
+    if b"" in words.distinct:  # white space at the edge of a text leaves an empty word there
+        real = words.codes != words.distinct.index(b"")
+        return Words(words.codes[real], np.concatenate([[0], np.cumsum(real)])[words.offsets], words.distinct)
+    return words
+
+
+def code_words(lists: pa.ListArray) -> Words:
+    """Lists of words, one for each text, as codes into their distinct words."""
     encoded = lists.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
     offsets = lists.offsets.to_numpy().astype(np.int64)
-    offsets -= offsets[0]
-    distinct = encoded.dictionary.cast(pa.binary()).to_pylist()
-    if b"" in distinct:  # white space at the edge of a text leaves an empty word there
-        real = codes != distinct.index(b"")
-        offsets = np.concatenate([[0], np.cumsum(real)])[offsets]
-        codes = codes[real]
-    return Words(codes, offsets, distinct)
+    return Words(encoded.indices.to_numpy(zero_copy_only=False), offsets - offsets[0],
+                 encoded.dictionary.cast(pa.binary()).to_pylist())
 
 
 def hash_words(distinct: list[bytes]) -> np.ndarray:
