@@ -15,12 +15,19 @@ from photoz.llm.storage import Tables
 from photoz.llm.words import mix, odd_numbers, shingle_sets, text_slices
 from photoz.session import ship_package
 
-BANDS, ROWS = 32, 8
+MINIMA = 256
+#: Share of pairs right at the threshold that may meet in no band.
+MISSED = 1e-4
 CELL_SHINGLES = 2_000_000
 _CHUNK = 1 << 15
 
 
-def signatures(sets: list[np.ndarray], count: int = BANDS * ROWS) -> np.ndarray:
+def rows_per_band(percent: int) -> int:
+    """The most minima in a band for which almost all pairs at the threshold share a band."""
+    return max(rows for rows in range(1, 33) if (1 - (percent / 100) ** rows) ** (MINIMA // rows) < MISSED)
+
+
+def signatures(sets: list[np.ndarray], count: int = MINIMA) -> np.ndarray:
     """Minima of ``count`` universal hash functions over each non-empty set, as 32-bit numbers."""
     factors, terms = odd_numbers(count, seed=11), odd_numbers(count, seed=12)
     out = np.empty((len(sets), count), np.uint32)
@@ -39,28 +46,31 @@ def signatures(sets: list[np.ndarray], count: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def band_keys(minima: np.ndarray, rows: int = ROWS) -> np.ndarray:
+def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key per band of ``rows`` minima; equal bands at different places differ."""
-    grouped = minima.reshape(len(minima), -1, rows).astype(np.uint64)
+    bands = minima.shape[1] // rows
+    grouped = minima[:, :bands * rows].reshape(len(minima), bands, rows).astype(np.uint64)
     keys = (grouped * odd_numbers(rows, seed=13)).sum(axis=2, dtype=np.uint64)
     return mix(keys + odd_numbers(grouped.shape[1], seed=14)).view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        sets = shingle_sets(batch.column("text"))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        minima = signatures([sets[i] for i in full])
-        keys, sketches = band_keys(minima), minima.astype(np.uint8)
-        bands: list = [None] * len(sets)
-        sketch: list = [None] * len(sets)
-        for row, i in enumerate(full):
-            bands[i], sketch[i] = keys[row], sketches[row].tobytes()
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+def _sign(rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            minima = signatures([sets[i] for i in full])
+            keys, sketches = band_keys(minima, rows), minima.astype(np.uint8)
+            bands: list = [None] * len(sets)
+            sketch: list = [None] * len(sets)
+            for row, i in enumerate(full):
+                bands[i], sketch[i] = keys[row], sketches[row].tobytes()
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
+                names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+    return run
 
 
 def linked_roots(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> np.ndarray:
@@ -129,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     that document).  Null, empty and blank texts link with nothing.  Rows that
     repeat an id are one document.  Other columns are not read.
 
-    1. Signatures of 256 minima in 32 bands; equal sets collapse to one.
+    1. Signatures of 256 minima, cut in bands; equal sets collapse to one.
     2. Documents that share a band form families (connected components).
     3. Inside each family, signatures and then whole sets confirm the links.  A
        family too large for one task is cut in blocks, and each pair of blocks
@@ -142,7 +152,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text")).where("doc_id is not null")
     signed = tables.save(docs.mapInArrow(
-        _sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signed")
+        _sign(rows_per_band(percent)), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signed")
     first = tables.save(signed.where("n_shingles > 0").groupBy("digest")
                         .agg(F.min("doc_id").alias("first_id")), "first")
     distinct = signed.join(first, (signed.digest == first.digest) & (signed.doc_id == first.first_id), "left_semi")
