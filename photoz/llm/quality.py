@@ -47,7 +47,7 @@ def features(texts: pa.Array, bits: int = BITS) -> Features:
         slots += [slot, [1 << bits]]
         values += [value / max(np.sqrt(value @ value), 1e-9), [0.2]]
     ends = np.cumsum([0] + [len(slots[i]) + 1 for i in range(0, len(slots), 2)])
-    return Features(np.concatenate([*slots, []]).astype(np.int64), np.concatenate([*values, []]), ends)
+    return Features(np.concatenate([*slots, []]).astype(np.int32), np.concatenate([*values, []]).astype(np.float32), ends)
 
 
 def fit_ftrl(rows: Features, labels: np.ndarray, bits: int = BITS, epochs: int = 2, alpha: float = 3.0,
@@ -71,7 +71,7 @@ def fit_ftrl(rows: Features, labels: np.ndarray, bits: int = BITS, epochs: int =
     return weights(z, n)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, label: str = "quality") -> np.ndarray:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, label: str = "quality") -> np.ndarray:
     """Learn the weights from labelled documents (``doc_id``, and 0 or 1 in ``label``).
 
     One task fits the model, so it sees at most ``max_rows`` labelled documents,
@@ -88,7 +88,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, labe
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("doc_id")
-        weights = fit_ftrl(features(table["text"].combine_chunks()), table["label"].to_numpy())
+        parts = [features(batch.column("text")) for batch in text_slices(table.to_batches())]
+        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+        rows = Features(np.concatenate([part.slots for part in parts]), np.concatenate([part.values for part in parts]),
+                        np.concatenate([[0], np.cumsum(sizes)]))
+        weights = fit_ftrl(rows, table["label"].to_numpy())
         return pa.table({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary())})
 
     row = taught.withColumn("model", F.lit(1)).groupBy("model").applyInArrow(fit, "weights binary").first()
@@ -109,7 +113,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, keep: list[Column | str]
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "_scored_text"):
             rows = features(batch.column("_scored_text"))
-            sums = np.add.reduceat(model.value[rows.slots] * rows.values, rows.offsets[:-1])
+            sums = np.add.reduceat(model.value[rows.slots] * rows.values, rows.offsets[:-1], dtype=np.float64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 / (1 + np.exp(-sums)))],
                                              names=names)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from photoz.llm.words import Words, split_words, spread
 
-MAX_KNOWN = 1_500_000
+MAX_KNOWN = 600_000
 
 
 class WordEncoder:
@@ -55,11 +56,12 @@ class WordEncoder:
         return spread(words, table, ends)
 
 
+@lru_cache(maxsize=1)
 def file_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """An encoder of texts for a ``tokenizers`` file whose tokens never reach over white space.
 
     Gives the ids of ``encode(text, add_special_tokens=False)``, for all texts in
-    a row, and the offsets of each text.
+    a row, and the offsets of each text.  A worker keeps it from task to task.
     """
     from tokenizers import Tokenizer
 
