@@ -116,22 +116,21 @@ def pack(pieces: DataFrame, capacity: int, tables: Tables) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of at most ``capacity``.
 
     Pieces are dealt at random to tasks of about ``PIECES_PER_TASK``, and each
-    task packs its own.  So many pieces fill their sequences almost completely,
-    and the work grows with the number of machines.  Sequences are gapless.
+    task packs its own, knowing only their lengths.  So many pieces fill their
+    sequences almost completely, and the work grows with the number of machines.
+    Sequences are gapless.
     """
-    pieces = tables.save(pieces, "pieces")
+    pieces = tables.save(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     tasks = 1 + pieces.count() // PIECES_PER_TASK
-    schema = pieces.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
-            table = table.combine_chunks()
-            bins, offsets = best_fit(table["length"].to_numpy(), capacity)
-            bins += TaskContext.get().partitionId() << 40
-            yield from table.append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets)).to_batches()
+        table = pa.Table.from_batches(batches, pa.schema([("_row", pa.int64()), ("length", pa.int64())]))
+        bins, offsets = best_fit(table["length"].to_numpy(), capacity)
+        bins += TaskContext.get().partitionId() << 40
+        yield from pa.table([table["_row"], bins, offsets], names=["_row", "sequence_id", "offset"]).to_batches(65_536)
 
-    dealt = pieces.repartition(tasks, F.xxhash64("doc_id", "piece"))
-    return dealt.mapInArrow(run, schema.add("sequence_id", "long").add("offset", "long"))
+    placed = pieces.select("_row", "length").repartition(tasks, F.xxhash64("_row")).mapInArrow(
+        run, "_row long, sequence_id long, offset long")
+    return pieces.join(placed, "_row").drop("_row")
