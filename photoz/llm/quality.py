@@ -50,7 +50,7 @@ def features(texts: pa.Array, bits: int = BITS) -> Features:
     return Features(np.concatenate([*slots, []]).astype(np.int32), np.concatenate([*values, []]).astype(np.float32), ends)
 
 
-def fit_ftrl(rows: Features, labels: np.ndarray, bits: int = BITS, epochs: int = 2, alpha: float = 3.0,
+def fit_ftrl(parts: list[Features], labels: np.ndarray, bits: int = BITS, epochs: int = 2, alpha: float = 3.0,
              beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
     """Weights after ``epochs`` passes of per-coordinate FTRL-proximal updates, in a seeded order."""
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
@@ -58,13 +58,15 @@ def fit_ftrl(rows: Features, labels: np.ndarray, bits: int = BITS, epochs: int =
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
 
+    rows = [(part, i) for part in parts for i in range(len(part.offsets) - 1)]
     order = np.random.default_rng(5)
     for _ in range(epochs):
-        for i in order.permutation(len(labels)).tolist():
-            at = slice(rows.offsets[i], rows.offsets[i + 1])
-            slot, value = rows.slots[at], rows.values[at]
+        for k in order.permutation(len(labels)).tolist():
+            part, i = rows[k]
+            at = slice(part.offsets[i], part.offsets[i + 1])
+            slot, value = part.slots[at], part.values[at]
             w = weights(z[slot], n[slot])
-            gradient = (1 / (1 + np.exp(-(w @ value))) - labels[i]) * value
+            gradient = (1 / (1 + np.exp(-(w @ value))) - labels[k]) * value
             before = n[slot]
             n[slot] = before + gradient ** 2
             z[slot] += gradient - (np.sqrt(n[slot]) - np.sqrt(before)) / alpha * w
@@ -89,10 +91,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, labe
     def fit(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("doc_id")
         parts = [features(batch.column("text")) for batch in text_slices(table.to_batches())]
-        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
-        rows = Features(np.concatenate([part.slots for part in parts]), np.concatenate([part.values for part in parts]),
-                        np.concatenate([[0], np.cumsum(sizes)]))
-        weights = fit_ftrl(rows, table["label"].to_numpy())
+        weights = fit_ftrl(parts, table["label"].to_numpy())
         return pa.table({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary())})
 
     row = taught.withColumn("model", F.lit(1)).groupBy("model").applyInArrow(fit, "weights binary").first()

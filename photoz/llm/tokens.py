@@ -10,13 +10,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from photoz.llm.words import Words, split_words, spread
+from photoz.llm.words import Words, hash_words, split_words, spread
 
-MAX_KNOWN = 600_000
+MAX_KNOWN = 1_000_000
 
 
 class WordEncoder:
-    """Remembers the token ids of words, and encodes unknown ones in batches.
+    """Remembers the token ids of words by their hash, and encodes unknown words in batches.
 
     ``encode`` takes words and returns all their ids in a row and the number of
     ids of each.  At ``max_known`` words the memory starts anew.
@@ -27,29 +27,29 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.starts = np.zeros(1 << 20, np.uint16), np.zeros(self.max_known + 1, np.int64)
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.starts = None, np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         ids, counts = self.encode(words)
-        first, at = len(self.known), int(self.starts[len(self.known)])
-        if at + len(ids) > len(self.ids) or ids.dtype != self.ids.dtype:
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), ids.dtype)])
-        self.ids[at:at + len(ids)] = ids
-        self.starts[first + 1:first + 1 + len(words)] = at + np.cumsum(counts)
-        self.known.update(zip(words, range(first, first + len(words))))
+        rows = np.arange(len(self.keys), len(self.keys) + len(words), dtype=np.int32)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.ids = ids if self.ids is None else np.concatenate([self.ids, ids])
+        keys, rows = np.concatenate([self.keys, keys]), np.concatenate([self.rows, rows])
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], rows[order]
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the offsets of each text."""
-        new = [w for w in words.distinct if w not in self.known]
-        if len(self.known) + len(new) > self.max_known:
+        keys = hash_words(words.distinct)
+        if len(self.keys) + len(keys) > self.max_known:
             self._clear()
-            self.max_known = max(self.max_known, len(words.distinct))
-            self._clear()
-            new = words.distinct
-        if new:
-            self._learn(new)
-        rows = np.fromiter(map(self.known.__getitem__, words.distinct), np.int64, len(words.distinct))
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, 0)[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        if self.ids is None or not known.all():
+            self._learn(keys[~known], [words.distinct[i] for i in np.flatnonzero(~known)])
+            at = np.searchsorted(self.keys, keys)
+        rows = self.rows[at]
         lengths = self.starts[rows + 1] - self.starts[rows]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         table = self.ids[np.repeat(self.starts[rows] - ends[:-1], lengths) + np.arange(ends[-1])]
