@@ -111,7 +111,9 @@ def _encoded_keys(text: str) -> Iterator[Span]:
             length = private_key_size(data)
             if length:
                 last = min(start + -(-length * per // size), len(places)) - 1
-                yield Span("private_key", found.start() + places[start], found.start() + places[last] + 1)
+                end = found.start() + places[last] + 1
+                end += len(re.match("={0,2}", text[end:end + 2])[0])
+                yield Span("private_key", found.start() + places[start], end)
                 break
 
 

@@ -87,7 +87,7 @@ def file_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A stop or comma that ends a word of letters is a token of its own, so the rest is encoded once."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        cores = [t[:-1] if t[-1] in ".," and t[:-1].isalpha() else t for t in texts]
+        cores = [t[:-1] if t[-1:] in (".", ",") and t[:-1].isalpha() else t for t in texts]
         rows = {core: i for i, core in enumerate(sorted(set(cores) | {".", ","}, key=str.isalpha))}
         split = next((i for core, i in rows.items() if core.isalpha()), len(rows))
         parts = list(rows)
