@@ -17,7 +17,7 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
     """Equal-width histogram per group, every bin present (empty bins count 0).
 
     Bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)``; the last bin also holds
-    ``hi``; values outside are not counted.  ``density = count / (n_in_range * w)``.
+    ``hi`` (equal bounds put it in bin 0, without a density); values outside are not counted.  ``density = count / (n_in_range * w)``.
     ``lo_col``/``hi_col`` name per-group bound columns of ``df`` instead of
     fixed bounds.
     """
@@ -26,7 +26,7 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
     hi_c = F.col(hi_col) if hi_col else F.lit(float(hi))
     width = (hi_c - lo_c) / F.lit(float(bins))
     v = F.col(value)
-    b = F.when(v == hi_c, F.lit(bins - 1)).otherwise(F.floor((v - lo_c) / width).cast("int"))
+    b = F.when((v == hi_c) & (width > 0), F.lit(bins - 1)).otherwise(F.coalesce(F.floor(F.try_divide(v - lo_c, width)), F.lit(0)).cast("int"))
     bounds = [lo_col, hi_col] if lo_col else []
     rows = (df.where(v.isNotNull() & ~F.isnan(v) & (v >= lo_c) & (v <= hi_c))
               .select(*by, *bounds, b.alias("bin")))
@@ -44,7 +44,7 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
         (lo_c + F.col("bin") * width).alias("lo"),
         (lo_c + (F.col("bin") + 1) * width).alias("hi"),
         F.col("count").cast("long").alias("count"),
-        (F.col("count") / (F.col("_n_in") * width)).alias("density"))
+        F.try_divide(F.col("count"), F.col("_n_in") * width).alias("density"))
 
 
 def correlation_long(df: DataFrame, cols, pairs, symmetric: bool = False, diagonal=None) -> DataFrame:

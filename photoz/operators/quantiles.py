@@ -61,6 +61,13 @@ def exact_percentiles(df: DataFrame, keys, value: str, probs=(0.5,), names=None,
     return _ranked_percentiles(vals, sizes, keys, probs, names)
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``groups`` by its keys, where NULL is a group like any other."""
+    right = groups.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return rows.join(right, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def _ranked_percentiles(vals, sizes, keys, probs, names):
     # Global rank over (keys, value); the per-group rank is the global rank
     # minus the group's first global rank.  A tie-breaking id makes the order
@@ -68,8 +75,8 @@ def _ranked_percentiles(vals, sizes, keys, probs, names):
     ranked = global_rank(vals.withColumn("_tb", F.monotonically_increasing_id()),
                          [*keys, "_v", "_tb"], "_g")
     firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
-    ranked = ranked.join(firsts, keys).withColumn("_r", F.col("_g") - F.col("_g0"))
-    with_n = ranked.join(sizes, keys)
+    groups = _join_groups(firsts, sizes, keys)
+    with_n = _join_groups(ranked, groups, keys).withColumn("_r", F.col("_g") - F.col("_g0"))
     wanted = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))

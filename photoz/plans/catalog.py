@@ -19,7 +19,7 @@ from ..operators.quantiles import exact_median
 from ..operators.ranking import sample_n
 from ..session import scratch_path
 from ..sources import sinks
-from .common import table
+from .common import input_version, table
 
 _FROZEN: dict = {}
 
@@ -34,7 +34,7 @@ def _spec(spark, data_dir):
 
 def frozen_catalog(spark: SparkSession, data_dir: str, n_max: int = 0, seed: int = 42) -> DataFrame:
     """The frozen catalog of ``data_dir``, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), n_max, seed)
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir, "photo_obj", "spec_obj"), n_max, seed)
     path = _FROZEN.get(key)
     if path is None:
         path = scratch_path(spark, "catalog")

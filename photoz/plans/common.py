@@ -6,7 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import ship_package
+from ..session import ship_package, table_path
 from ..sources.tables import read_table
 
 
@@ -15,6 +15,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of the named tables.
+
+    Part of the key of each table that a session keeps, so that changed input
+    is read anew.
+    """
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = system.listFiles(path, True) if system.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB reference query shipped beside a job, by the job's name."""
     return resources.files("photoz.plans").joinpath("sql", f"{name}.sql").read_text()

@@ -11,7 +11,7 @@ from ..functions.columns import BANDS, FEATURES, RAW_FIELDS, present
 from ..operators import features as FE
 from .catalog import frozen_catalog
 from ..session import scratch_path
-from .common import table
+from .common import input_version, table
 
 _TRAINING: dict = {}
 
@@ -25,7 +25,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     does not re-derive constraints through the 16 feature expressions for
     every job that uses them.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir, "photo_obj", "spec_obj"))
     path = _TRAINING.get(key)
     if path is None:
         path = scratch_path(spark, "training")

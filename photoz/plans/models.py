@@ -25,7 +25,7 @@ from ..session import checkpoint_root, scratch_path
 from ..sources import sinks
 from ..sources.tables import union_chunks
 from .catalog import frozen_catalog
-from .common import table
+from .common import input_version, table
 from .features import error_aware_table, training_table
 
 BASES = ("RF", "HGB", "MLP")
@@ -49,7 +49,7 @@ def fitter(name: str, features, trees: int = 150):
 
 def folded_features(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Training features with seeded fold labels, persisted once per session and folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), k, seed)
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir, "photo_obj", "spec_obj"), k, seed)
     path = _FOLDED.get(key)
     if path is None:
         path = scratch_path(spark, "folded")
@@ -104,7 +104,7 @@ def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict)
 
 def _shared(data_dir: str, regime: str = "keep") -> tuple:
     """Reuse key of out-of-fold tables on the session's folded training table of ``data_dir``."""
-    return (os.path.abspath(data_dir), "folded", regime)
+    return (input_version(spark, data_dir, "photo_obj", "spec_obj"), "folded", regime)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

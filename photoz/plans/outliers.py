@@ -200,3 +200,40 @@ def worst_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hard_set_stability(spark: SparkSession, data_dir: str, thresholds=(0.05, 0.10, 0.15)) -> DataFrame:
+    """How many objects every model gets wrong at each outlier threshold, and in which direction.
+
+    One pass over the predictions.  ``retained`` compares with the first threshold.
+    """
+    dz = [(F.col(f"pred_{m}") - F.col("redshift")) / (1 + F.col("redshift")) for m in M.MODELS]
+    smallest, low, high = F.least(*map(F.abs, dz)), F.greatest(*dz) < 0, F.least(*dz) > 0
+    wide = _oof(spark, data_dir).agg(F.count("*").alias("n"), *[
+        F.count_if((smallest > t) & side).alias(f"{name}_{i}") for i, t in enumerate(thresholds)
+        for name, side in (("hard", F.lit(True)), ("high", high), ("low", low))])
+    return wide.select("n", F.col("hard_0").alias("first"), F.inline(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), *[F.col(f"{name}_{i}").alias(f"n_{name}") for name in ("hard", "high", "low")])
+        for i, t in enumerate(thresholds)]))).select(
+        "threshold", "n_hard", F.try_divide("n_hard", "n").alias("share"), F.try_divide("n_hard", "first").alias("retained"),
+        "n_high", "n_low")
+
+
+def compare_runs(spark: SparkSession, data_dir: str, base: int | None = None, variant: int | None = None) -> DataFrame:
+    """Each training run against the run it builds on, per model and metric, by the values of their last steps.
+
+    ``base`` and ``variant`` name two runs to compare instead.
+    """
+    last = (table(spark, data_dir, "run_metrics").where("value is not null").groupBy("run_id", "model", "metric")
+            .agg(F.max(F.struct("step", "value"))["value"].alias("value")))
+    if base is None:
+        pairs = table(spark, data_dir, "training_runs").where("base_run_id is not null").select("run_id", "base_run_id").distinct()
+    else:
+        pairs = spark.createDataFrame([(variant, base)], "run_id long, base_run_id long")
+    own = pairs.join(last, "run_id").select("run_id", "base_run_id", "model", "metric", "value", F.lit(None).cast("double").alias("base_value"))
+    other = pairs.join(last.withColumnRenamed("run_id", "base_run_id"), "base_run_id").select(
+        "run_id", "base_run_id", "model", "metric", F.lit(None).cast("double").alias("value"), F.col("value").alias("base_value"))
+    return (own.union(other).groupBy("run_id", "base_run_id", "model", "metric")
+            .agg(F.max("base_value").alias("base_value"), F.max("value").alias("value"))
+            .withColumn("delta", F.col("value") - F.col("base_value"))
+            .withColumn("ratio", F.try_divide("base_value", "value")))

@@ -31,6 +31,7 @@ def parse_tabular(df: DataFrame, json_col: str = "tabular", fields=RAW_FIELDS) -
     or 'ok'.  A missing key or JSON null is an absent field; unknown keys are
     ignored; keys match case-sensitively.  Fields are filled only when 'ok'.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(json_col)
     v = F.expr(f"try_parse_json(`{json_col}`)")
     kinds = {f: F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")) for f in fields}
@@ -40,7 +41,11 @@ def parse_tabular(df: DataFrame, json_col: str = "tabular", fields=RAW_FIELDS) -
     for f in fields:
         b = ~absent[f] & ~numeric[f]
         bad_field = b if bad_field is None else bad_field | b
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    # The parser stops after the first value, so the text must also be the only element of a list and one field's value.
+    listed = F.schema_of_variant(F.expr(f"variant_get(try_parse_json('[' || `{json_col}` || ']'), '$[1]', 'variant')"))
+    alone = F.expr(f"try_parse_json('[' || `{json_col}` || ']') is not null and "
+                   f"try_parse_json('{{\"v\":' || `{json_col}` || '}}') is not null") & listed.isNull()
+    is_object = F.schema_of_variant(v).startswith("OBJECT") & alone
     status = (F.when(text.isNull(), "absent")
                .when(v.isNull() | ~is_object, "invalid_json")
                .when(bad_field, "invalid_field")
@@ -132,9 +137,9 @@ def decode_stamps(df: DataFrame, content_col: str = "content", with_pixels: bool
 
 
 def explode_images(df: DataFrame) -> DataFrame:
-    """One row per image of a valid stamp stack: ``image`` and its own ``pixels``."""
+    """One row per image of a valid stamp stack, none for a stack without images: ``image`` and its own ``pixels``."""
     size = F.col("height") * F.col("width") * F.col("bands")
-    valid = df.where(F.col("error").isNull())
+    valid = df.where(F.col("error").isNull() & (F.col("n_images") > 0))
     return (valid.select("*", F.posexplode(F.sequence(F.lit(0), F.col("n_images") - 1)).alias("_p", "image"))
                  .withColumn("pixels", F.slice("pixels", F.col("image") * size + 1, size))
                  .drop("_p"))

@@ -1,12 +1,9 @@
 """Structured Streaming jobs over scoring requests.
 
-Requests are read as a file stream in arrival order.  Retries repeat a
-request's whole row, including its arrival time, so de-duplication on
-``(request_id, received_at)`` behind a watermark on ``received_at`` drops
-every retry while keeping the de-duplication state bounded by the watermark
-delay.  A retry that arrives after the watermark has passed its arrival time
-is dropped as late, which is what a retry should be.  Requests whose client
-clock (``sent_at``) lags far behind are not late by this clock and are kept.
+Requests are read as a file stream, in whatever order files come.  A retry
+repeats its ``request_id``, so only the first row of each id passes.  A request
+may arrive at any age, so no id is ever forgotten: the ids seen so far are kept
+on disk, in the RocksDB state store, and in the checkpoint.
 
 Each micro-batch is written by ``foreachBatch`` to two sinks, accepted and
 quarantined requests, each under a ``batch_id=<n>`` folder that a replayed
@@ -17,12 +14,14 @@ first unfinished batch, without loss and without duplicates.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_DELAY = "2 days"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def single_file_glob(path: str) -> str:
@@ -41,9 +40,20 @@ def request_stream(spark: SparkSession, path: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def distinct_arrivals(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop retries with state bounded by the watermark on arrival time."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Drop retries, however late they or their originals arrive."""
+    return stream.dropDuplicates(["request_id"])
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of executor memory."""
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before)
 
 
 def write_split(batch: DataFrame, batch_id: int, out_path: str, transform) -> None:
@@ -58,28 +68,23 @@ def write_split(batch: DataFrame, batch_id: int, out_path: str, transform) -> No
 
 
 def start_validation(stream: DataFrame, out_path: str, checkpoint: str, transform,
-                     available_now: bool = True, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Start the validate-and-route stream; ``transform`` maps raw requests to validated rows."""
-    deduped = distinct_arrivals(stream, delay)
+    deduped = distinct_arrivals(stream)
     writer = (deduped.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: write_split(df, bid, out_path, transform)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def read_split(spark: SparkSession, out_path: str, schema) -> DataFrame:
     """Both sinks of a validation stream, read back in batch (without the batch folder column)."""
-    parts = []
+    out = spark.createDataFrame([], schema)
     for name in ("accepted", "quarantine"):
-        try:
-            parts.append(spark.read.schema(schema).parquet(f"{out_path}/{name}"))
-        except Exception:
-            continue
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path}/{name}")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # not there before the first batch
+            out = out.union(spark.read.schema(schema).parquet(str(path)).select(*schema.fieldNames()))
     return out.select(*schema.fieldNames())
