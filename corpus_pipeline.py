@@ -27,8 +27,7 @@ def _with_text(docs: DataFrame, text: F.Column) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects (a score below 0.3)."""
     weights = quality.fit_quality(docs, read(spark, data_dir, "labels"))
-    whole = F.struct(*(docs[c] for c in docs.columns)).alias("document")
-    return quality.score_quality(docs, weights, [whole]).where("score >= 0.3").select("document.*")
+    return docs.where(quality.quality_score(spark, weights)("text") >= 0.3)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

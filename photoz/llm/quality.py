@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photoz.llm.words import hash_words, mix, odd_numbers, split_words, spread, text_slices
@@ -98,22 +98,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, labe
     return np.frombuffer(row[0], np.float32) if row else np.zeros((1 << BITS) + 1, np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, keep: list[Column | str]) -> DataFrame:
-    """The columns ``keep`` of every document, and ``score``: how likely its text is good (0 to 1).
+def quality_score(spark: SparkSession, weights: np.ndarray) -> Callable[[Column | str], Column]:
+    """A column function that tells how likely a text is good (0 to 1).
 
-    A null text counts as empty; an empty text gets the score of the constant term.
+    Only the texts travel to Python, and one number for each comes back.  A null
+    text counts as empty; an empty text gets the score of the constant term.
     """
-    ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(weights)
-    schema = docs.select(*keep).schema.add("score", "double")
-    names = schema.names
-    source = docs.select(*keep, F.col("text").cast("string").alias("_scored_text"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_scored_text"):
-            rows = features(batch.column("_scored_text"))
-            sums = np.add.reduceat(model.value[rows.slots] * rows.values, rows.offsets[:-1], dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 / (1 + np.exp(-sums)))],
-                                             names=names)
-
-    return source.mapInArrow(score, schema)
+    ship_package(spark)
+    model = spark.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        sums = [np.zeros(0)]
+        for batch in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            rows = features(batch.column("text"))
+            sums.append(np.add.reduceat(model.value[rows.slots] * rows.values, rows.offsets[:-1], dtype=np.float64))
+        return pa.array(1 / (1 + np.exp(-np.concatenate(sums))))
+
+    return lambda text: score(F.col(text).cast("string") if isinstance(text, str) else text)

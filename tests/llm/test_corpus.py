@@ -84,7 +84,9 @@ def test_quality_learns_labels(spark):
     texts = [" ".join(made_up(60, i)) if i % 2 else " ".join(f"{w}!!" for w in made_up(60, i)) for i in range(300)]
     docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)] + [(900, None, None, 1), (901, "", None, 1)], DOCS)
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (5000, None)], "doc_id long, quality int")
-    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, quality.fit_quality(docs, labels), ["doc_id"]).collect()}
+    score = quality.quality_score(spark, quality.fit_quality(docs, labels))
+    scores = {r["doc_id"]: r["score"] for r in docs.select("doc_id", score("text").alias("score")).collect()}
+    assert docs.limit(0).where(score("text") >= 0).count() == 0
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(200, 300))
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
     assert not quality.fit_quality(docs, labels.limit(0)).any()
