@@ -50,19 +50,21 @@ def histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float, by=(),
 def correlation_long(df: DataFrame, cols, pairs, symmetric: bool = False, diagonal=None) -> DataFrame:
     """Pearson r for the given column pairs in one aggregation pass.
 
-    Returns (a, b, r) rows; r is NULL when either column is constant.  Each
-    input row is expanded to one (pair, x, y) entry per pair and grouped by
-    pair; the partial aggregation runs map-side, so each partition ships one
-    small buffer per pair.  With ``symmetric`` each pair is also returned as
-    (b, a); ``diagonal`` is a value emitted as (c, c) for every column in
-    ``cols``.
+    Returns (a, b, r) rows; r is NULL when either column is constant.  Every
+    pair is an aggregate of its own over the same rows, so no row is copied and
+    each partition ships one small buffer.  With ``symmetric`` each pair is also
+    returned as (b, a); ``diagonal`` is a value emitted as (c, c) for every
+    column in ``cols``.
     """
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                        for a, b in pairs])
-    r = (df.select(F.inline(entries))
-           .groupBy("a", "b")
-           .agg(F.when((F.stddev_pop("x") > 0) & (F.stddev_pop("y") > 0), F.corr("x", "y")).alias("r")))
+    pairs = list(pairs)
+    used = sorted({c for pair in pairs for c in pair})
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in used]).agg(
+        *[F.stddev_pop(c).alias(f"sd_{c}") for c in used],
+        *[F.corr(a, b).alias(f"r_{i}") for i, (a, b) in enumerate(pairs)])
+    r = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.when((F.col(f"sd_{a}") > 0) & (F.col(f"sd_{b}") > 0), F.col(f"r_{i}")).alias("r"))
+        for i, (a, b) in enumerate(pairs)])))
     if symmetric:
         r = r.unionByName(r.select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
     if diagonal is not None:

@@ -145,14 +145,14 @@ def contrast_histograms(spark: SparkSession, data_dir: str, bins: int = 39) -> D
 
 
 def colour_redshift_hexbin(spark: SparkSession, data_dir: str, gridsize: int = 30) -> DataFrame:
-    """Counts in hexagonal cells of g-r against redshift."""
+    """Counts in hexagonal cells of g-r against redshift; a constant column spans one cell."""
     train = training_table(spark, data_dir).select(F.col("g_r").alias("x"), F.col("redshift").alias("y"))
     ext = train.agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
     pts = train.withColumn("_k", F.lit(1)).join(F.broadcast(ext.withColumn("_k", F.lit(1))), "_k")
     sx = (F.col("x1") - F.col("x0")) / F.lit(float(gridsize))
     sy = (F.col("y1") - F.col("y0")) / F.lit(gridsize / math.sqrt(3.0))
-    ix = (F.col("x") - F.col("x0")) / sx
-    iy = (F.col("y") - F.col("y0")) / sy
+    ix = F.when(sx > 0, F.try_divide(F.col("x") - F.col("x0"), sx)).otherwise(0.0)
+    iy = F.when(sy > 0, F.try_divide(F.col("y") - F.col("y0"), sy)).otherwise(0.0)
     pts = pts.select("x0", "y0", sx.alias("sx"), sy.alias("sy"), ix.alias("ix"), iy.alias("iy"))
     i1, j1 = F.floor(F.col("ix") + 0.5), F.floor(F.col("iy") + 0.5)
     i2, j2 = F.floor("ix") + 0.5, F.floor("iy") + 0.5
@@ -169,7 +169,10 @@ PAIR_COLUMNS = ("g_r", "u_g", "r_i", "dered_r", "redshift")
 
 
 def pair_density(spark: SparkSession, data_dir: str, cols=PAIR_COLUMNS, bins: int = 20) -> DataFrame:
-    """2-D bin counts per column pair and a Gaussian KDE per column at its bin centres."""
+    """2-D bin counts per column pair and a Gaussian KDE per column at its bin centres.
+
+    A constant column has all its rows in bin 0 and no density.
+    """
     cols = sorted(cols)
     train = training_table(spark, data_dir).select(*cols)
     stats = train.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols],
@@ -179,25 +182,29 @@ def pair_density(spark: SparkSession, data_dir: str, cols=PAIR_COLUMNS, bins: in
     def bin_of(c):
         lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
         w = (hi - lo) / F.lit(float(bins))
-        return F.when(F.col(c) == hi, F.lit(bins - 1)).otherwise(F.floor((F.col(c) - lo) / w).cast("int"))
+        return (F.when(F.col(c) == hi, F.when(w > 0, bins - 1).otherwise(0))
+                 .otherwise(F.floor(F.try_divide(F.col(c) - lo, w)).cast("int")))
 
-    binned = rows.select(*[bin_of(c).alias(f"b_{c}") for c in cols])
+    # Rows are counted per cell of all columns first, so only cells are copied to the pairs.
+    cells = rows.select(*[bin_of(c).alias(f"b_{c}") for c in cols]).groupBy(*[f"b_{c}" for c in cols]).count()
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     arr = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.col(f"b_{a}").alias("bin_a"), F.col(f"b_{b}").alias("bin_b")) for a, b in pairs])
-    counts = (binned.select(F.inline(arr)).groupBy("col_a", "col_b", "bin_a", "bin_b")
-              .agg(F.count(F.lit(1)).alias("count"))
+    counts = (cells.select("count", F.inline(arr)).groupBy("col_a", "col_b", "bin_a", "bin_b")
+              .agg(F.sum("count").alias("count"))
               .withColumn("density", F.lit(None).cast("double")))
-    vals = F.array(*[F.struct(F.lit(c).alias("col_a"), F.col(c).alias("x"), F.col(f"lo_{c}").alias("lo"),
-                              F.col(f"hi_{c}").alias("hi"), F.col(f"sd_{c}").alias("sd")) for c in cols])
-    per = rows.select("_n", F.inline(vals))
-    per = per.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin_a"))
-    h = F.col("sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    centre = F.col("lo") + (F.col("bin_a") + 0.5) * (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    kern = F.exp(-F.pow((centre - F.col("x")) / h, 2) / 2) / (h * F.lit(math.sqrt(2 * math.pi)))
-    kde = (per.groupBy("col_a", "bin_a").agg(F.avg(kern).alias("density"))
-              .select("col_a", F.lit(None).cast("string").alias("col_b"), F.col("bin_a").cast("int"),
-                      F.lit(None).cast("int").alias("bin_b"), F.lit(None).cast("long").alias("count"), "density"))
+
+    def kernel(c, i):
+        h = F.col(f"sd_{c}") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+        centre = F.col(f"lo_{c}") + F.lit(i + 0.5) * (F.col(f"hi_{c}") - F.col(f"lo_{c}")) / F.lit(float(bins))
+        return F.try_divide(F.exp(-F.pow(F.try_divide(centre - F.col(c), h), 2) / 2), h * F.lit(math.sqrt(2 * math.pi)))
+
+    centres = [(c, i) for c in cols for i in range(bins)]
+    wide = rows.agg(*[F.avg(kernel(c, i)).alias(f"k_{c}_{i}") for c, i in centres])
+    kde = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("col_a"), F.lit(None).cast("string").alias("col_b"), F.lit(i).alias("bin_a"),
+                 F.lit(None).cast("int").alias("bin_b"), F.lit(None).cast("long").alias("count"),
+                 F.col(f"k_{c}_{i}").alias("density")) for c, i in centres])))
     return counts.select("col_a", "col_b", F.col("bin_a").cast("int"), F.col("bin_b").cast("int"),
                          "count", "density").unionByName(kde)
 
