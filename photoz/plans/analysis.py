@@ -176,17 +176,16 @@ def pair_density(spark: SparkSession, data_dir: str, cols=PAIR_COLUMNS, bins: in
     cols = sorted(cols)
     train = training_table(spark, data_dir).select(*cols)
     stats = train.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols],
-                      *[F.stddev_samp(c).alias(f"sd_{c}") for c in cols], F.count(F.lit(1)).alias("_n"))
-    rows = train.withColumn("_k", F.lit(1)).join(F.broadcast(stats.withColumn("_k", F.lit(1))), "_k")
+                      *[F.stddev_samp(c).alias(f"sd_{c}") for c in cols], F.count(F.lit(1)).alias("n")).first()
 
     def bin_of(c):
-        lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
-        w = (hi - lo) / F.lit(float(bins))
-        return (F.when(F.col(c) == hi, F.when(w > 0, bins - 1).otherwise(0))
-                 .otherwise(F.floor(F.try_divide(F.col(c) - lo, w)).cast("int")))
+        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
+        if lo == hi:
+            return F.when(F.col(c).isNotNull(), 0)
+        return F.when(F.col(c) == hi, bins - 1).otherwise(F.floor((F.col(c) - lo) / ((hi - lo) / bins)).cast("int"))
 
     # Rows are counted per cell of all columns first, so only cells are copied to the pairs.
-    cells = rows.select(*[bin_of(c).alias(f"b_{c}") for c in cols]).groupBy(*[f"b_{c}" for c in cols]).count()
+    cells = train.select(*[bin_of(c).alias(f"b_{c}") for c in cols]).groupBy(*[f"b_{c}" for c in cols]).count()
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     arr = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.col(f"b_{a}").alias("bin_a"), F.col(f"b_{b}").alias("bin_b")) for a, b in pairs])
@@ -194,13 +193,16 @@ def pair_density(spark: SparkSession, data_dir: str, cols=PAIR_COLUMNS, bins: in
               .agg(F.sum("count").alias("count"))
               .withColumn("density", F.lit(None).cast("double")))
 
-    def kernel(c, i):
-        h = F.col(f"sd_{c}") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-        centre = F.col(f"lo_{c}") + F.lit(i + 0.5) * (F.col(f"hi_{c}") - F.col(f"lo_{c}")) / F.lit(float(bins))
-        return F.try_divide(F.exp(-F.pow(F.try_divide(centre - F.col(c), h), 2) / 2), h * F.lit(math.sqrt(2 * math.pi)))
+    def density(c, i):
+        lo, hi, sd = (stats[f"{x}_{c}"] for x in ("lo", "hi", "sd"))
+        if not sd:
+            return F.lit(None).cast("double")
+        h = sd * stats["n"] ** -0.2
+        away = (F.col(c) - (lo + (i + 0.5) * (hi - lo) / bins)) / h
+        return F.avg(F.exp(away * away / -2.0)) / (h * math.sqrt(2 * math.pi))
 
     centres = [(c, i) for c in cols for i in range(bins)]
-    wide = rows.agg(*[F.avg(kernel(c, i)).alias(f"k_{c}_{i}") for c, i in centres])
+    wide = train.agg(F.count(F.lit(1)), *[density(c, i).alias(f"k_{c}_{i}") for c, i in centres])
     kde = wide.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("col_a"), F.lit(None).cast("string").alias("col_b"), F.lit(i).alias("bin_a"),
                  F.lit(None).cast("int").alias("bin_b"), F.lit(None).cast("long").alias("count"),
