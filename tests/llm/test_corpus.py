@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from photoz.llm import (fingerprints, likelihood, lines, near_duplicates, near_vectors, neighbours, packing, quality, secrets,
+from photoz.llm import (fingerprints, jobs, likelihood, lines, near_duplicates, near_vectors, neighbours, packing, quality, secrets,
                         sentencepiece, threads, tokens)
 from photoz.llm.storage import Tables
 
@@ -218,6 +218,20 @@ def test_fingerprints_within_the_radius(spark, docs, texts):
         assert by_text.setdefault(texts[r["doc_id"] // 3], r["fingerprint"]) == r["fingerprint"]
 
 
+def test_fingerprints_are_compared_with_the_next_document(spark, tmp_path):
+    """Many ranges of ids in few tasks: one task holds ranges that do not follow each other."""
+    rows = [(i, " ".join(made_up(30, i)), None, 1) for i in range(160)]
+    spark.createDataFrame(rows, DOCS).repartition(32).write.parquet(f"{tmp_path}/documents.parquet")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        got = {r["doc_id"]: r["near_next"] for r in jobs.document_fingerprints(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    prints = fingerprints.fingerprints(pa.array([r[1] for r in rows]))
+    assert [got[i] for i in range(160)] == fingerprints.likeness(prints, np.roll(prints, -1, axis=0)).tolist()
+
+
 @pytest.mark.parametrize("blocks", [1, 2, 7])
 def test_every_document_meets_the_next(spark, blocks):
     rows = [(i * i, f"t{i}") for i in range(23)]
