@@ -32,11 +32,16 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/]+)*")
+#: A line break, real or escaped as in JSON strings, and the indentation after it.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+_GAP = re.compile(_BREAK)
+_ENCODED = re.compile(rf"[A-Za-z0-9+/_-]{{32,}}(?:{_BREAK}[A-Za-z0-9+/]+)*")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 #: Holds for every text in which one of the patterns above can match.
 _MAY_HOLD = r"(?i:passw|secret|token|api_?key)|AKIA|eyJ|[A-Za-z0-9+/_-]{32}"
 _OPENSSH = b"openssh-key-v1\0"
+#: Where a key may begin: OpenSSH's mark, or a DER sequence that begins with a number or a sequence.
+_KEY_START = re.compile(rb"(?=openssh-key-v1\0|\x30(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)[\x02\x30])", re.DOTALL)
 
 
 def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
@@ -53,68 +58,85 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def _tags(data: bytes, start: int, end: int) -> bytes | None:
-    """The tags of the elements that fill ``start`` to ``end`` exactly."""
+    """The tags of the elements that fill ``start`` to ``end`` exactly; None if they do not, or are more than any key has."""
     tags = bytearray()
     while start < end:
         element = _element(data, start, end)
-        if element is None:
+        if element is None or len(tags) == 9:
             return None
         tags.append(element[0])
         start = element[2]
     return bytes(tags)
 
 
-def private_key_size(data: bytes) -> int | None:
-    """Bytes taken by the private key that ``data`` begins with, or None if it begins with none.
+def private_key_size(data: bytes, start: int = 0) -> int | None:
+    """Bytes taken by the private key that begins at ``start``, or None if none begins there.
 
     Knows RSA, DSA, elliptic-curve and PKCS #8 keys (plain or encrypted) in DER,
     and OpenSSH's format.  All nested lengths must agree.
     """
-    if data.startswith(_OPENSSH):
-        at = len(_OPENSSH)
+    if data.startswith(_OPENSSH, start):
+        at = start + len(_OPENSSH)
         for part in range(6):  # cipher, key derivation, its options, number of keys, public key, private key
             size = int.from_bytes(data[at:at + 4], "big")
             at += 4 if part == 3 else 4 + size
             if at > len(data):
                 return None
-        return at
-    outer = _element(data, 0, len(data))
+        return at - start
+    outer = _element(data, start, len(data))
     if outer is None or outer[0] != 0x30:
         return None
     tags = _tags(data, outer[1], outer[2])
-    if tags in (b"\x02" * 9, b"\x02" * 6) or tags and re.fullmatch(rb"\x02\x04\xa0?\xa1?", tags):
-        return outer[2]
-    if tags and re.fullmatch(rb"\x02?\x30\x04[\xa0\xa1\x81]*", tags):
+    if not tags or tags[0] == 2 and data[outer[1] + 1] != 1:  # the version takes one byte
+        return None
+    if tags in (b"\x02" * 9, b"\x02" * 6) or re.fullmatch(rb"\x02\x04\xa0?\xa1?", tags):
+        return outer[2] - start
+    if re.fullmatch(rb"\x02?\x30\x04[\xa0\xa1\x81]*", tags):
         first = _element(data, outer[1], outer[2])
         algorithm = _element(data, first[2], outer[2]) if tags[0] == 2 else first
-        if data[algorithm[1]:algorithm[1] + 1] == b"\x06":
-            return outer[2]
+        named = _tags(data, algorithm[1], algorithm[2]) or b""
+        # encryption always has parameters; a digest, which is built alike, has none
+        if named.startswith(b"\x06") and (tags[0] == 2 or named == b"\x06\x30"):
+            return outer[2] - start
     return None
 
 
+def _keys_in(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of the private keys in ``data``, none inside another."""
+    end = 0
+    for found in _KEY_START.finditer(data):
+        if found.start() >= end and (size := private_key_size(data, found.start())):
+            end = found.start() + size
+            yield found.start(), end
+
+
 def _encoded_keys(text: str) -> Iterator[Span]:
     """Private keys in base64 (also broken into lines) or hexadecimal."""
     for found in _ENCODED.finditer(text):
-        raw = found[0]
-        places = [i for i, x in enumerate(raw) if x not in "\r\n"]
-        joined = "".join(raw[i] for i in places).replace("-", "+").replace("_", "/")
-        for skip, per, size in ((re.search(r"MI|MH|MC|MF|b3BlbnNz", joined), 4, 3), (re.search("30[0-9a-fA-F]{30}", joined), 2, 1)):
-            if skip is None:
-                continue
-            start = skip.start()
-            body = joined[start:]
-            try:
-                data = (base64.b64decode(body[:len(body) // 4 * 4] + (body[len(body) // 4 * 4:] + "==")[:4] * (len(body) % 4 > 1))
-                        if per == 4 else bytes.fromhex(re.match(r"(?:[0-9a-fA-F]{2})+", body)[0]))
-            except (binascii.Error, ValueError):
-                continue
-            length = private_key_size(data)
-            if length:
-                last = min(start + -(-length * per // size), len(places)) - 1
-                end = found.start() + places[last] + 1
-                end += len(re.match("={0,2}", text[end:end + 2])[0])
-                yield Span("private_key", found.start() + places[start], end)
-                break
+        places: list[int] = []
+        at = found.start()
+        for gap in _GAP.finditer(text, *found.span()):
+            places.extend(range(at, gap.start()))
+            at = gap.end()
+        places.extend(range(at, found.end()))
+        joined = "".join(map(text.__getitem__, places)).replace("-", "+").replace("_", "/")
+        keys = []
+        # bytes begin at every fourth character, so each of the four alignments is decoded once
+        for skip in {m.start() % 4 for m in re.finditer("(?=M[A-P]|b3BlbnNz)", joined)}:
+            body = joined[skip:len(joined) - ((len(joined) - skip) % 4 == 1)]
+            data = base64.b64decode(body + "=" * (-len(body) % 4))
+            keys += [(skip + a * 4 // 3, skip - (-b * 4 // 3)) for a, b in _keys_in(data)]
+        for digits in re.finditer("[0-9a-fA-F]{32,}", joined):
+            for skip in (0, 1):
+                body = digits[0][skip:]
+                data = bytes.fromhex(body[:len(body) // 2 * 2])
+                keys += [(digits.start() + skip + 2 * a, digits.start() + skip + 2 * b) for a, b in _keys_in(data)]
+        done = 0
+        for start, end in sorted(keys):
+            if start >= done:
+                done = end
+                last = places[end - 1] + 1
+                yield Span("private_key", places[start], last + len(re.match("={0,2}", text[last:last + 2])[0]))
 
 
 def _signed_tokens(text: str) -> Iterator[Span]:

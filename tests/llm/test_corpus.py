@@ -135,6 +135,26 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.find_secrets("token: secret: abcdefghij") == []
 
 
+def test_keys_are_found_however_they_are_written():
+    """The keys are made up and open nothing."""
+    curve = _der(0x30, _der(6, b"\x2a\x86\x48\xce\x3d\x02\x01"), _der(6, b"\x2a\x86\x48\xce\x3d\x03\x01\x07"))
+    short = _der(0x30, _der(2, b"\0"), curve, _der(4, _der(0x30, _der(2, b"\1"), _der(4, b"\7" * 32))))
+    long = _der(0x30, _der(2, b"\0"), *(_der(2, bytes([n]) * 40) for n in range(1, 9)))
+    coded = [base64.b64encode(k).decode() for k in (short, long)]
+    assert coded[0].startswith("MEEC")
+    for key in coded:
+        for gap in ("\n", "\\n", "\\r\\n", "\n    ", "\r\n\t"):
+            wrapped = gap.join(key[i:i + 64] for i in range(0, len(key), 64))
+            text = f"-----BEGIN PRIVATE KEY-----{gap}{wrapped}{gap}-----END PRIVATE KEY-----"
+            at = text.index(wrapped)
+            assert [tuple(s) for s in secrets.find_secrets(text)] == [("private_key", at, at + len(wrapped))]
+    both = base64.b64encode(long).decode().rstrip("=")
+    found = secrets.find_secrets(f"{both}\n{both}\n{coded[0]}")
+    assert [(s.start, s.end) for s in found] == [(0, len(both)), (len(both) + 1, 2 * len(both) + 1), (2 * len(both) + 2, 2 * len(both) + 2 + len(coded[0]))]
+    digest = _der(0x30, _der(0x30, _der(6, b"\x60\x86\x48\x01\x65\x03\x04\x02\x01"), _der(5)), _der(4, b"\7" * 32))
+    assert secrets.find_secrets(base64.b64encode(digest).decode()) == []
+
+
 def test_masked_secrets(spark):
     docs = spark.createDataFrame([(1, "é password=abcdefgh0123 end", None, 1), (2, None, None, 1), (3, "clean", None, 1)], DOCS)
     found = secrets.scan_secrets(docs, ["doc_id", "text"])
