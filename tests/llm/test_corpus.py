@@ -173,6 +173,17 @@ def test_quotations_rebuild_conversations(spark):
     assert built[2]["text"] == "third"
 
 
+def test_quoted_parts_name_their_message(spark):
+    """The messages are made up for the test."""
+    rows = [(1, "The first point stands here. It has a\nsecond sentence.\n\nThe last paragraph ends it."), (2, "Something else. Entirely."),
+            (3, "> The last paragraph ends it.\nyes"), (4, "The first point stands here."), (5, "Well.\nThe last paragraph ends it."),
+            (6, "> The first point stands here. It\n> has a second sentence.\nagreed\n> The last paragraph ends it.\nno"),
+            (7, "> It has a second sentence.\nIt has."), (8, "> Something else.\n> A long remark that nobody in this exchange has ever made before.\nx")]
+    for block in (4096, 2):
+        linked = threads.link_quotations(spark.createDataFrame(rows, "message_id long, text string"), block).collect()
+        assert {r["message_id"]: r["parent_id"] for r in linked} == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: 1, 7: 1, 8: None}
+
+
 def test_best_fit_takes_the_tightest_bin():
     draw = np.random.default_rng(1)
     lengths = draw.integers(1, 65, 500)
