@@ -38,9 +38,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares at least 80% of its five-word shingles."""
-    others = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(others, docs["doc_id"].cast("long") == others["_id"], "left_anti")
+    """Keep the first document of each group that shares at least 80% of its five-word shingles.
+
+    Rows that repeat both id and text are one document, and an id with several texts is several documents.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), percent=80).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = keyed.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").drop("_row")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
