@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -17,6 +18,9 @@ from photoz.llm.storage import Tables
 from photoz.llm.words import text_slices
 from photoz.session import ship_package
 
+#: Characters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def _chain(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of anchors that rises in both documents; anchors come in the order of the first."""
@@ -64,22 +68,56 @@ def aligned_lines(later: list[int], earlier: list[int], words: list[int], least:
                 found.extend(range(start, end))
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        split = [text.split(b"\n") for text in batch.column("text").cast(pa.binary()).to_pylist()]
-        hashes = [np.fromiter((xxhash.xxh3_64_intdigest(line.strip()) for line in lines), np.uint64).view(np.int64)
-                  for lines in split]
-        words = [np.fromiter((len(line.split()) for line in lines), np.int32) for lines in split]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("digest"), pa.array(hashes, pa.list_(pa.int64())),
-             pa.array(words, pa.list_(pa.int32()))], names=["doc_id", "digest", "lines", "words"])
+def line_size(line: bytes, least: int) -> int:
+    """Words in a line; if they are fewer than ``least``, its characters count too.
+
+    Two characters of a script without blanks, or twelve of any, are at least one word.
+    """
+    words = len(line.split())
+    if not 0 < words < least:
+        return words
+    text = line.decode(errors="replace").strip()
+    return max(words, len(text) // 12, 0 if line.isascii() else len(_UNSPACED.findall(text)) // 2)
+
+
+def short_runs(lines: np.ndarray, sizes: np.ndarray, least: int) -> list[int]:
+    """Hashes of the runs of neighbouring lines that are shorter than ``least`` and just reach it together, one per last line.
+
+    Blank lines do not count.
+    """
+    lines, sizes = lines[sizes > 0], sizes[sizes > 0].tolist()
+    found = []
+    for end, size in enumerate(sizes):
+        start = end
+        while size < least and start and sizes[start - 1] < least:
+            start -= 1
+            size += sizes[start]
+        if start < end and size >= least:
+            found.append(xxhash.xxh3_64_intdigest(lines[start:end + 1].tobytes()))
+    return np.array(found, np.uint64).view(np.int64).tolist()
+
+
+def _hash_lines(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            split = [text.split(b"\n") for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            hashes = [np.fromiter((xxhash.xxh3_64_intdigest(line.strip()) for line in lines), np.uint64).view(np.int64)
+                      for lines in split]
+            words = [np.fromiter((line_size(line, least) for line in lines), np.int32) for lines in split]
+            runs = [short_runs(h, w, least) for h, w in zip(hashes, words)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), pa.array(hashes, pa.list_(pa.int64())),
+                 pa.array(words, pa.list_(pa.int32())), pa.array(runs, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "lines", "words", "runs"])
+    return run
 
 
 def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """``doc_id, digest`` (a hash of the text) and ``removed``: the lines to remove, for documents that have any.
 
-    Documents overlap when they share a line of ``least_words`` words or more.
-    Each such line links its later documents with the earliest one that has it
+    Documents overlap when they share a line of ``least_words`` words or more, or
+    neighbouring shorter lines that have as many together (see ``line_size``).
+    Each such line or run links its later documents with the earliest one that has it
     (by ``doc_id``), so a line in very many documents gives one pair for each.
     Pairs are aligned on line hashes; white space around a line does not count.
     """
@@ -97,12 +135,12 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), F.col("text").cast("string").alias("text"))
     hashed = tables.save(texts.mapInArrow(
-        _hash_lines, "doc_id long, digest long, lines array<long>, words array<int>"), "hashed")
-    lines = (hashed.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("line"))
-             .where(F.col("line.words") >= least_words).select("doc_id", F.col("line.lines").alias("line")))
+        _hash_lines(least_words), "doc_id long, digest long, lines array<long>, words array<int>, runs array<long>"), "hashed")
+    long = F.transform(F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] >= least_words), lambda x: x["lines"])
+    lines = hashed.select("doc_id", F.explode(F.concat(long, "runs")).alias("line"))
     shared = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     pairs = lines.join(shared, "line").where("doc_id > first").select("doc_id", "first").distinct()
-    both = pairs.join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines")), "first").join(hashed, "doc_id")
+    both = pairs.join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines")), "first").join(hashed.drop("runs"), "doc_id")
     return (both.select("doc_id", "digest", "lines", "words", "first_lines")
             .mapInArrow(align, "doc_id long, digest long, found array<int>")
             .select("doc_id", "digest", F.explode("found").alias("line"))

@@ -237,6 +237,14 @@ def test_repeated_lines_go_from_later_documents(spark):
                    5: (None, 0), 6: ("", 0), 7: ("Short.\nleft", 1), 8: ("Short.\nleft", 0)}
 
 
+def test_repeated_short_lines_and_text_without_blanks(spark):
+    verse = "\n".join(" ".join(made_up(3, n)) for n in range(20))
+    paragraph = "昔々ある所にお爺さんとお婆さんが住んでいました。"
+    rows = [(1, f"{verse}\nend"), (2, f"own\n{verse}\nlast"), (3, f"一つ目\n{paragraph}"), (4, f"{paragraph}\n二つ目"), (5, "end\nlast"), (6, "end\nlast")]
+    out = lines.remove_repeated_lines(spark.createDataFrame([(*r, None, 1) for r in rows], DOCS))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == dict(rows) | {2: "own\nlast", 4: "二つ目"}
+
+
 def test_fingerprints_within_the_radius(spark, docs, texts):
     rows = fingerprints.fingerprint_documents(docs).where("doc_id is not null").collect()
     prints = {r["fingerprint"] for r in rows}
