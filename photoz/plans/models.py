@@ -102,36 +102,40 @@ def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict)
     sinks.append_run(sinks.metrics_rows(metrics, run_id, params), history)
 
 
-def _shared(data_dir: str, regime: str = "keep") -> tuple:
-    """Reuse key of out-of-fold tables on the session's folded training table of ``data_dir``."""
-    return (input_version(spark, data_dir, "photo_obj", "spec_obj"), "folded", regime)
+def _shared(spark: SparkSession, data_dir: str, regime: str = "keep") -> tuple:
+    """Reuse key of out-of-fold tables on the session's folded training table of ``data_dir``.
+
+    Regimes other than ``keep`` leave out hard galaxies, which come from the stored predictions.
+    """
+    tables = ("photo_obj", "spec_obj") if regime == "keep" else ("photo_obj", "spec_obj", "oof_predictions")
+    return (input_version(spark, data_dir, *tables), "folded", regime)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold least squares on standardised features (model 'LR')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["LR"], reuse=_shared(data_dir))
+    return out_of_fold(spark, folded_features(spark, data_dir), ["LR"], reuse=_shared(spark, data_dir))
 
 
 def forest_regressor(spark: SparkSession, data_dir: str, trees: int = 150) -> DataFrame:
     """Out-of-fold random forest, every feature tried at each split (model 'RF')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["RF"], trees=trees, reuse=_shared(data_dir))
+    return out_of_fold(spark, folded_features(spark, data_dir), ["RF"], trees=trees, reuse=_shared(spark, data_dir))
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold gradient-boosted trees with early stopping (model 'HGB')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["HGB"], reuse=_shared(data_dir))
+    return out_of_fold(spark, folded_features(spark, data_dir), ["HGB"], reuse=_shared(spark, data_dir))
 
 
 def mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold multilayer perceptron, 128-64-32 hidden units (model 'MLP')."""
-    return out_of_fold(spark, folded_features(spark, data_dir), ["MLP"], reuse=_shared(data_dir))
+    return out_of_fold(spark, folded_features(spark, data_dir), ["MLP"], reuse=_shared(spark, data_dir))
 
 
 def cross_val_predictions(spark: SparkSession, data_dir: str, run_id: str = "cross-val",
                           models=ALL_MODELS) -> DataFrame:
     """Out-of-fold predictions of every model on shared folds, recorded in the run history."""
     oof = _persist(spark, out_of_fold(spark, folded_features(spark, data_dir), models, name="oof_all",
-                                      reuse=_shared(data_dir)), "oof_all")
+                                      reuse=_shared(spark, data_dir)), "oof_all")
     _record(spark, M.photoz_metrics(oof, by=["model"]), run_id, {"k": "3", "seed": "42"})
     return oof
 
@@ -159,7 +163,7 @@ def exclusion_study(spark: SparkSession, data_dir: str, models=BASES) -> DataFra
     parts = []
     for regime, (tr, sc) in regimes.items():
         oof = out_of_fold(spark, folded, models, train_filter=tr, score_filter=sc, name=f"oof_{regime}",
-                          reuse=_shared(data_dir, regime))
+                          reuse=_shared(spark, data_dir, regime))
         m = M.photoz_metrics(oof, by=["model"])
         parts.append(m.select(F.lit(regime).alias("regime"), "model", F.col("n").alias("n_scored"),
                               "sigma_mad", "outlier_rate"))
