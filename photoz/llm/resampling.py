@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photoz.llm.storage import Tables
 from photoz.llm.words import Words, code_words, split_words, spread, text_slices
 from photoz.operators.ranking import global_rank
 from photoz.session import ship_package
@@ -59,35 +60,35 @@ def _appended(length: int) -> np.ndarray:
 
 
 class RunHashes:
-    """CRC-32 of runs of words joined by blanks, put together from the checksums of the single words."""
-
-    def __init__(self, words: Words):
-        self.codes = words.codes
-        self.first = np.array([zlib.crc32(w) for w in words.distinct], np.uint32)
-        self.later = np.array([zlib.crc32(b" " + w) for w in words.distinct], np.uint32)
-        lengths, self.table = np.unique([len(w) + 1 for w in words.distinct], return_inverse=True)
-        self.tables = np.stack([_appended(n) for n in lengths.tolist()]).ravel() if len(lengths) else np.zeros(0, np.uint32)
-
-    def buckets(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """The bucket of the run of ``length`` words at each of ``starts``."""
-        total = self.first[self.codes[starts]]
+    """CRC-32 of runs of words joined by blanks, put together from the checksums of the ``distinct`` words."""
+
+    def __init__(self, distinct: list[bytes]):
+        self.alone = np.array(list(map(zlib.crc32, distinct)), np.uint32)
+        lengths, self.table = np.unique(np.array(list(map(len, distinct)), np.int64), return_inverse=True)
+        after = np.stack([_appended(n) for n in (lengths + 1).tolist()]) if len(lengths) else np.zeros((0, 4, 256), np.uint32)
+        self.tables = after.ravel()
+        blank = np.array([zlib.crc32(b" " + bytes(n)) ^ zlib.crc32(bytes(n)) for n in lengths.tolist()], np.uint32)
+        self.after_blank = self.alone ^ blank[self.table]
+
+    def buckets(self, codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The bucket of the run of ``length`` words at each of ``starts`` in a row of words."""
+        total = self.alone[codes[starts]]
         for k in range(1, length):
-            word = self.codes[starts + k]
+            word = codes[starts + k]
             at = self.table[word] * 1024
-            shifted = self.later[word]
+            longer = self.after_blank[word]
             for byte in range(4):
-                shifted = shifted ^ self.tables[at + byte * 256 + (total >> np.uint32(8 * byte) & np.uint32(255))]
-            total = shifted
+                longer = longer ^ self.tables[at + byte * 256 + (total >> np.uint32(8 * byte) & np.uint32(255))]
+            total = longer
         return total % BUCKETS
 
 
-def _within(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _within(words: Words, hashes: RunHashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of all runs inside each text of ``words``, with the number of that text."""
-    hashes = RunHashes(words)
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
     for length in range(1, LONGEST_RUN + 1):
-        starts = np.flatnonzero(text[:len(text) - length + 1] == text[length - 1:])
-        yield hashes.buckets(starts, length), text[starts]
+        starts = np.flatnonzero(text[:max(len(text) - length + 1, 0)] == text[length - 1:])
+        yield hashes.buckets(words.codes, starts, length), text[starts]
 
 
 class Lines:
@@ -96,23 +97,23 @@ class Lines:
     def __init__(self, texts: pa.Array):
         self.lines = code_words(pc.split_pattern(pc.fill_null(texts.cast(pa.string()), ""), "\n"))
         self.words = plain_words(pa.array(self.lines.distinct, pa.binary()).cast(pa.string()))
+        self.hashes = RunHashes(self.words.distinct)
 
     def crossing(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Buckets of all runs that cross a line break, with the number of their text."""
         codes, offsets = spread(self.lines, self.words.codes, self.words.offsets)
-        hashes = RunHashes(Words(codes, offsets, self.words.distinct))
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         line = np.repeat(np.arange(len(self.lines.codes)), np.diff(self.words.offsets)[self.lines.codes])
         for length in range(2, LONGEST_RUN + 1):
             first, last = slice(0, max(len(text) - length + 1, 0)), slice(length - 1, None)
             starts = np.flatnonzero((text[first] == text[last]) & (line[first] != line[last]))
-            yield hashes.buckets(starts, length), text[starts]
+            yield self.hashes.buckets(codes, starts, length), text[starts]
 
     def sums(self, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words, features and summed gains of each text."""
         texts, distinct = len(self.lines.offsets) - 1, len(self.lines.distinct)
         found, worth = np.zeros(distinct), np.zeros(distinct)
-        for bucket, line in _within(self.words):
+        for bucket, line in _within(self.words, self.hashes):
             found += np.bincount(line, minlength=distinct)
             worth += np.bincount(line, gains[bucket], distinct)
         text = np.repeat(np.arange(texts), np.diff(self.lines.offsets))
@@ -133,7 +134,8 @@ def _count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in text_slices(batches, "line"):
         times = batch.column("times").to_numpy()
-        for bucket, line in _within(plain_words(batch.column("line"))):
+        words = plain_words(batch.column("line"))
+        for bucket, line in _within(words, RunHashes(words.distinct)):
             np.add.at(total, bucket, times[line])
     yield _counted(total)
 
@@ -188,6 +190,7 @@ def draw_by_importance(docs: DataFrame, target: DataFrame, percent: int = 5, lea
                     16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((chance + 0.5) / 4294967296.0)))
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("_short", F.col("n_words") < least_words)
+    scored = Tables(docs.sparkSession, "importance").save(scored, "scored")
     ranked = global_rank(scored, [F.col("_short"), F.col("score").desc(), F.col("doc_id"), F.col("weight")], "_rank")
     drawn = ranked.where("not _short").count() * percent // 100
     return ranked.select("doc_id", "n_words", "n_features", "weight", "score",
