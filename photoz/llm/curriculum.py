@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from photoz.operators.ranking import global_rank
 from photoz.session import ship_package
 
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 Schedule = Sequence[tuple[float, float]]
 
