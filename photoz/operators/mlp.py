@@ -1,19 +1,13 @@
 """A multilayer perceptron regressor trained data-parallel on Spark.
 
-MLlib has no neural regressor.  Training here is local SGD with model
-averaging: the training rows are spread over partitions sized to hold
-several mini-batches each; every round, each partition starts from the
-current weights (and Adam moments), runs one pass of mini-batch Adam over
-its own rows in a pandas batch, and returns its weights.  The driver
-averages weights and moments by row count.  Only the weights (about 13k
-numbers for 16-128-64-32-1) travel; rows never leave their partition.
+MLlib has no neural regressor.  Blocks of rows learn side by side and their
+weights are averaged after each pass (:mod:`photoz.operators.averaging`).
 
 Inputs and the target are standardised on the training rows, so the
 network starts near the mean redshift; predictions are scaled back.
 
 A seeded share of the training rows, chosen by a hash of the key, is held
-back; its loss under the incoming weights is summed in the same pass, and
-training stops after ``patience`` rounds without improvement, keeping the
+back; training stops after ``patience`` rounds without improvement, keeping the
 best weights.
 """
 
@@ -23,12 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from . import averaging
 from .features import apply_scaler, fit_scaler
 
 
@@ -105,36 +98,6 @@ def gradients(params, x, y, l2: float, loss: str = "mse", k: int = 1):
     return grads
 
 
-def adam_pass(params, m, v, t, x, y, batch: int, rate: float, l2: float, rng, loss: str = "mse", k: int = 1,
-              b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
-    """One shuffled pass of mini-batch Adam over (x, y); returns the new state."""
-    order = rng.permutation(len(x))
-    for start in range(0, len(x), batch):
-        idx = order[start:start + batch]
-        g = gradients(params, x[idx], y[idx], l2, loss, k)
-        t += 1
-        for j in range(len(params)):
-            m[j] = b1 * m[j] + (1 - b1) * g[j]
-            v[j] = b2 * v[j] + (1 - b2) * g[j] ** 2
-            mh = m[j] / (1 - b1 ** t)
-            vh = v[j] / (1 - b2 ** t)
-            params[j] = params[j] - rate * mh / (np.sqrt(vh) + eps)
-    return params, m, v, t
-
-
-def _flat(arrs):
-    return np.concatenate([a.ravel() for a in arrs])
-
-
-def _unflat(vec, shapes):
-    out, pos = [], 0
-    for s in shapes:
-        n = int(np.prod(s))
-        out.append(vec[pos:pos + n].reshape(s))
-        pos += n
-    return out
-
-
 @dataclass
 class MLPModel:
     features: tuple
@@ -158,19 +121,6 @@ class MLPModel:
         log_pi, mu, sigma, _ = mixture_parts(forward(self.params, z)[-1], self.k)
         return np.concatenate([np.exp(log_pi), mu * self.y_scale + self.y_mean, sigma * self.y_scale], axis=1)
 
-    def predict_mixture(self, df: DataFrame, vector: str, out: str = "raw") -> DataFrame:
-        """Add ``out``: the raw mixture of each row's ``vector`` (an array column)."""
-        model = self
-
-        @F.pandas_udf(T.ArrayType(T.FloatType()))
-        def score(vec: pd.Series) -> pd.Series:
-            if len(vec) == 0:
-                return pd.Series([], dtype=object)
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in vec])
-            return pd.Series(list(model.mixture_array(x).astype(np.float32)))
-
-        return df.withColumn(out, score(F.col(vector)))
-
     def predict(self, df: DataFrame, out: str = "pred") -> DataFrame:
         model = self
 
@@ -185,80 +135,27 @@ class MLPModel:
 def fit_mlp(train: DataFrame, features, target: str = "redshift", layers=(128, 64, 32), l2: float = 1e-4,
             batch: int = 1024, rate: float = 1e-3, max_epochs: int = 100, patience: int = 12,
             validation_fraction: float = 0.1, seed: int = 42, key: str = "objid",
-            batches_per_partition: int = 8, loss: str = "mse", k: int = 1,
-            max_partitions: int = 64) -> MLPModel:
+            batches_per_block: int = 8, loss: str = "mse", k: int = 1) -> MLPModel:
     """Fit a standardised MLP of ``target``; see the module notes for the scheme.
 
     ``loss='mdn'`` trains a ``k``-component mixture-density output instead of
-    a single regression output.  At most ``max_partitions`` partitions
-    train in parallel, which bounds what each round sends to the driver to
-    ``max_partitions`` weight vectors however large the training table is.
+    a single regression output.
     """
-    spark = train.sparkSession
     features = tuple(features)
     means, scales = fit_scaler(train, features)
     (y_mean,), (y_scale,) = fit_scaler(train, [target])
     held = (F.abs(F.xxhash64(F.lit(seed + 1), F.col(key))) % 1000) < int(validation_fraction * 1000)
-    data = apply_scaler(train.select(key, *features, target), [*features, target],
-                        [*means, y_mean], [*scales, y_scale]).withColumn("_val", held)
-    n_rows = data.count()
-    max_parts = min(max_partitions, spark.sparkContext.defaultParallelism * 4)
-    n_parts = int(max(1, min(max_parts, n_rows // (batch * batches_per_partition))))
-    checkpoint_root(spark)
-    data = data.repartition(n_parts, key).checkpoint(eager=True)
-
-    sizes = [len(features), *layers, 3 * k if loss == "mdn" else 1]
-    params = init_params(sizes, seed)
-    shapes = [p.shape for p in params]
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    t = 0
-    best, best_params, since, rounds = np.inf, [p.copy() for p in params], 0, 0
-    feats = list(features)
-
-    for epoch in range(max_epochs):
-        state = np.concatenate([_flat(params), _flat(m), _flat(v)])
-        step = t
-
-        def local(batches, state=state, step=step, epoch=epoch):
-            pdf = pd.concat(list(batches), ignore_index=True)
-            if pdf.empty:
-                return
-            n_p = sum(int(np.prod(s)) for s in shapes)
-            p_ = _unflat(state[:n_p].copy(), shapes)
-            m_ = _unflat(state[n_p:2 * n_p].copy(), shapes)
-            v_ = _unflat(state[2 * n_p:].copy(), shapes)
-            x = pdf[feats].to_numpy(dtype=np.float64)
-            y = pdf[target].to_numpy(dtype=np.float64)
-            val = pdf["_val"].to_numpy(dtype=bool)
-            sse = float(output_loss(forward(p_, x[val])[-1], y[val], loss, k)[0].sum()) if val.any() else 0.0
-            n_tr = int((~val).sum())
-            t_ = step
-            if n_tr:
-                rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-                p_, m_, v_, t_ = adam_pass(p_, m_, v_, step, x[~val], y[~val], batch, rate, l2, rng, loss, k)
-            yield pd.DataFrame({"state": [np.concatenate([_flat(p_), _flat(m_), _flat(v_)]).tolist()],
-                                "n_train": [n_tr], "steps": [t_ - step], "sse": [sse], "n_val": [int(val.sum())]})
-
-        res = data.mapInPandas(local, "state array<double>, n_train long, steps long, sse double, n_val long")
-        rows = res.collect()
-        n_val = sum(r["n_val"] for r in rows)
-        val_loss = sum(r["sse"] for r in rows) / max(n_val, 1)
-        if val_loss < best - 1e-9:
-            best, best_params, since = val_loss, [p.copy() for p in params], 0
-        else:
-            since += 1
-        rounds = epoch + 1
-        if since >= patience:
-            break
-        w = np.array([r["n_train"] for r in rows], dtype=np.float64)
-        if w.sum() == 0:
-            break
-        avg = sum(np.array(r["state"]) * wi for r, wi in zip(rows, w)) / w.sum()
-        n_p = sum(int(np.prod(s)) for s in shapes)
-        params = _unflat(avg[:n_p], shapes)
-        m = _unflat(avg[n_p:2 * n_p], shapes)
-        v = _unflat(avg[2 * n_p:], shapes)
-        t += int(max(r["steps"] for r in rows))
-    return MLPModel(features, best_params, means, scales, float(y_mean), float(y_scale), rounds, float(best),
+    data = apply_scaler(train.select(key, *features, target), [*features, target], [*means, y_mean], [*scales, y_scale])
+    rows = data.select(F.col(key).alias("key"), F.array(*features).alias("x"), F.col(target).alias("y"), held.alias("held"))
+
+    def losses(params, x, y):
+        return output_loss(forward(params, x)[-1], y, loss, k)[0]
+
+    def slopes(params, x, y):
+        return gradients(params, x, y, l2, loss, k)
+
+    start = init_params([len(features), *layers, 3 * k if loss == "mdn" else 1], seed)
+    fitted = averaging.train(rows, start, losses, slopes, block_rows=batch * batches_per_block, batch=batch, rate=rate,
+                             max_rounds=max_epochs, patience=patience, seed=seed)
+    return MLPModel(features, fitted.params, means, scales, float(y_mean), float(y_scale), fitted.rounds, float(fitted.loss),
                     loss, k)

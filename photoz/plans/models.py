@@ -97,7 +97,7 @@ def out_of_fold(spark: SparkSession, folded: DataFrame, models, features=FEATURE
     return union_chunks(parts)
 
 
-def _record(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict) -> None:
+def record_metrics(spark: SparkSession, metrics: DataFrame, run_id: str, params: dict) -> None:
     history = f"{checkpoint_root(spark).rstrip('/')}/photoz/run_history"
     sinks.append_run(sinks.metrics_rows(metrics, run_id, params), history)
 
@@ -136,7 +136,7 @@ def cross_val_predictions(spark: SparkSession, data_dir: str, run_id: str = "cro
     """Out-of-fold predictions of every model on shared folds, recorded in the run history."""
     oof = _persist(spark, out_of_fold(spark, folded_features(spark, data_dir), models, name="oof_all",
                                       reuse=_shared(spark, data_dir)), "oof_all")
-    _record(spark, M.photoz_metrics(oof, by=["model"]), run_id, {"k": "3", "seed": "42"})
+    record_metrics(spark, M.photoz_metrics(oof, by=["model"]), run_id, {"k": "3", "seed": "42"})
     return oof
 
 
