@@ -1,10 +1,12 @@
-"""Distance jobs: redshift to distance, 3-D position and a scaled point cloud."""
+"""Distance jobs: redshift to distance, 3-D position, a scaled point cloud and groups of close galaxies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import distances as DO
+from ..operators.groups import linked_groups
 from .catalog import frozen_catalog
 
 
@@ -25,3 +27,9 @@ def scaled_positions(spark: SparkSession, data_dir: str, radius: float = 16.0,
     """Galaxy positions scaled so the farthest one sits at ``radius``."""
     pos = galaxy_positions(spark, data_dir, mode)
     return DO.scale_positions(pos, radius).select("objid", "sx", "sy", "sz")
+
+
+def galaxy_groups(spark: SparkSession, data_dir: str, link: float = 0.003) -> DataFrame:
+    """Groups of catalog galaxies connected by links of at most ``link`` billion light years in comoving space."""
+    points = galaxy_positions(spark, data_dir).select(F.col("objid").alias("id"), "x", "y", F.col("z_pos").alias("z"))
+    return linked_groups(points, link).withColumnRenamed("id", "objid")
