@@ -39,9 +39,9 @@ def decode_request_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "n_images", "height", "width", "bands", "dtype", "pixel_sum", "error")
 
 
-def validated(requests: DataFrame) -> DataFrame:
-    """Stamp check, field parse, error and route for de-duplicated requests."""
-    dec = decode_stamps(requests.select("request_id", "received_at", "content", "tabular"), with_pixels=False)
+def validated(requests: DataFrame, keep=()) -> DataFrame:
+    """Stamp check, field parse, error and route for de-duplicated requests, with the columns ``keep``."""
+    dec = decode_stamps(requests.select("request_id", "received_at", "content", "tabular", *keep), with_pixels=False)
     parsed = parse_tabular(dec)
     err = F.coalesce(F.col("error"),
                      F.when(F.col("status").isin("invalid_json", "invalid_field"), F.col("status")))
@@ -50,7 +50,7 @@ def validated(requests: DataFrame) -> DataFrame:
         F.when(err.isNull(), F.col("n_images")).alias("n_images"),
         "n_absent",
         F.when(err.isNull(), route(F.col("n_absent"), F.col("status"))).alias("route"),
-        err.alias("error"))
+        err.alias("error"), *keep)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -92,6 +92,31 @@ def request_stream_validation(spark: SparkSession, data_dir: str, out_path: str
     return SR.read_split(spark, out_path, _parse_datatype_string(VALIDATED_SCHEMA))
 
 
+def request_traffic(requests: DataFrame) -> DataFrame:
+    """Requests per hour of sending and outcome, with their largest delay; ``requests`` holds each request once."""
+    rows = validated(requests, keep=("sent_at",))
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6
+    return rows.groupBy(F.date_trunc("hour", "sent_at").alias("hour"), F.coalesce("route", "error").alias("outcome")).agg(
+        F.count("*").alias("n"), F.max(delay).alias("max_delay_s"))
+
+
+def request_traffic_stream(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                           checkpoint: str | None = None, source: str | None = None) -> DataFrame:
+    """Watch the service: requests per hour and outcome, counted as they arrive.
+
+    Every request counts once in the hour when it was sent, however late it comes and
+    however often it is retried.  The sink under ``out_path`` always holds the current
+    counts; calling again with the same folders continues where the last run stopped.
+    """
+    from ..streaming import requests as SR
+    out_path = out_path or scratch_path(spark, "request_traffic")
+    source = source or table_path(data_dir, "requests")
+    stream = SR.request_stream(spark, source, spark.read.parquet(source).schema)
+    counts = request_traffic(SR.distinct_arrivals(stream))
+    SR.keep_current(counts, out_path, checkpoint or f"{out_path}/_checkpoint").awaitTermination()
+    return SR.read_current(spark, out_path, counts.schema)
+
+
 def stamp_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per image of every valid request stamp, uncropped."""
     req = _requests(spark, data_dir).select("request_id", "content")

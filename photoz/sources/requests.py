@@ -71,7 +71,10 @@ DECODE_SCHEMA = T.StructType([
     T.StructField("pixels", T.ArrayType(T.FloatType())),
 ])
 
-_DTYPES = {np.dtype("float16"): "float16", np.dtype("float32"): "float32", np.dtype("float64"): "float64"}
+
+def float_name(dtype: np.dtype) -> str | None:
+    """'float16', 'float32' or 'float64' in either byte order; None for other types."""
+    return f"float{8 * dtype.itemsize}" if dtype.kind == "f" and dtype.itemsize in (2, 4, 8) else None
 
 
 def decode_npy(payload, crop: int = 24, bands: int = 5):
@@ -88,9 +91,9 @@ def decode_npy(payload, crop: int = 24, bands: int = 5):
         arr = np.load(io.BytesIO(bytes(payload)), allow_pickle=False)
     except Exception:
         return (None, None, None, None, None, None, "unreadable", None)
-    if not isinstance(arr, np.ndarray) or arr.dtype not in _DTYPES:
+    if not isinstance(arr, np.ndarray) or not float_name(arr.dtype):
         return (None, None, None, None, None, None, "unreadable", None)
-    dtype = _DTYPES[arr.dtype]
+    dtype = float_name(arr.dtype)
     shape = arr.shape
     if arr.ndim == 3:
         n, h, w, c = 1, *shape

@@ -36,7 +36,9 @@ def request_stream(spark: SparkSession, path: str, schema, max_files: int | None
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    source = path if os.path.isdir(path) else single_file_glob(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    source = path if folder else single_file_glob(path)
     return reader.parquet(source)
 
 
@@ -88,3 +90,26 @@ def read_split(spark: SparkSession, out_path: str, schema) -> DataFrame:
         if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # not there before the first batch
             out = out.union(spark.read.schema(schema).parquet(str(path)).select(*schema.fieldNames()))
     return out.select(*schema.fieldNames())
+
+
+def keep_current(counts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream that writes all of ``counts``, an aggregate, anew whenever input changed it.
+
+    Each version goes to a folder of its own, which a replayed batch overwrites.
+    """
+    def write(version: DataFrame, batch_id: int) -> None:
+        version.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/version={batch_id}")
+
+    with state_on_disk(counts.sparkSession):
+        return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+                .trigger(availableNow=True).start())
+
+
+def read_current(spark: SparkSession, out_path: str, schema) -> DataFrame:
+    """The last version that was written completely; no rows before the first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_path}/version={max(versions)}")

@@ -22,6 +22,8 @@ def test_stamp_checks():
     assert decode_npy(npy((20, 20, 5)))[6] == "too_small"
     assert decode_npy(b"")[6] == "unreadable"
     assert decode_npy(npy((24, 24, 5))[:40])[6] == "unreadable"
+    assert decode_npy(npy((24, 24, 5), ">f4"))[4:7] == ("float32", 2880.0, None)
+    assert decode_npy(npy((24, 24, 5), "int32"))[6] == "unreadable"
     assert crop_offsets(64, 64) == (20, 20) and crop_offsets(25, 25) == (0, 0)
 
 

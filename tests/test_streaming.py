@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from photoz.plans import requests as R
@@ -34,3 +35,28 @@ def test_stream_equals_batch_on_odd_rows(spark, odd):
     s = R.request_stream_validation(spark, odd).toPandas().sort_values("request_id").reset_index(drop=True)
     b = R.validate_requests(spark, odd).toPandas().sort_values("request_id").reset_index(drop=True)
     assert s.equals(b)
+
+
+def test_traffic_counts_once_in_any_order(spark, sf01):
+    """Shuffled rows in several files, a stop, retries after it, and a restart give the counts of one batch."""
+    table = pq.read_table(os.path.join(sf01, "requests.parquet"))
+    shuffled = table.take(np.random.default_rng(2).permutation(table.num_rows))
+    half = table.num_rows // 2
+    src, out = (tempfile.mkdtemp(prefix="photoz-traffic-") for _ in range(2))
+    pq.write_table(shuffled.slice(0, half // 2), os.path.join(src, "a.parquet"))
+    pq.write_table(shuffled.slice(half // 2, half - half // 2), os.path.join(src, "b.parquet"))
+    first = R.request_traffic_stream(spark, sf01, out_path=out, source=src).toPandas()
+    assert first["n"].sum() == len(set(shuffled["request_id"].to_pylist()[:half]))
+    pq.write_table(shuffled.slice(half), os.path.join(src, "c.parquet"))
+    pq.write_table(shuffled.slice(0, half), os.path.join(src, "d.parquet"))
+    R.request_traffic_stream(spark, sf01, out_path=out, source=src)
+    again = R.request_traffic_stream(spark, sf01, out_path=out, source=src)
+
+    want = {}
+    outcomes = {r["request_id"]: r["route"] or r["error"] for r in R.validate_requests(spark, sf01).collect()}
+    for r in {r["request_id"]: r for r in table.select(["request_id", "received_at", "sent_at"]).to_pylist()}.values():
+        key = (r["sent_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None), outcomes[r["request_id"]])
+        n, delay = want.get(key, (0, -float("inf")))
+        want[key] = (n + 1, max(delay, (r["received_at"] - r["sent_at"]).total_seconds()))
+    got = {(r["hour"].to_pydatetime(), r["outcome"]): (r["n"], r["max_delay_s"]) for r in again.toPandas().to_dict("records")}
+    assert got == want
