@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ..functions import mixtures as MX
 from ..functions.columns import RAW_FIELDS
 from ..operators import images as IM
+from ..operators.metrics import residuals
+from ..operators.sky import nearest_on_sky
 from ..session import scratch_path, table_path
 from ..sources.requests import decode_stamps, explode_images, parse_tabular, route
+from .catalog import frozen_catalog
 from .common import table
 
 
@@ -207,3 +210,18 @@ def manifest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     out = man.select("id", "name", "npy", "ra", "dec", *[F.col(f"tabular.{f}").alias(f) for f in RAW_FIELDS],
                      n_absent.cast("int").alias("n_absent"))
     return out.withColumn("route", F.when(F.col("n_absent") > 3, "image_only").otherwise("fusion"))
+
+
+def audit_served_redshifts(spark: SparkSession, data_dir: str, radius_arcsec: float = 8.0) -> DataFrame:
+    """How far served redshifts are off, for requests that show a known galaxy.
+
+    A request shows the catalog galaxy nearest to its position, if one lies within the radius.
+    """
+    asked = _requests(spark, data_dir).select("request_id", "ra", "dec")
+    known = frozen_catalog(spark, data_dir).select(F.col("objid").alias("id"), "ra", "dec")
+    shown = asked.join(nearest_on_sky(asked, known, radius_arcsec), ["ra", "dec"]).select(
+        "request_id", F.col("id").alias("objid"), "sep_arcsec")
+    shown = shown.join(frozen_catalog(spark, data_dir).select("objid", "redshift"), "objid")
+    served = _heads(spark, data_dir).select("request_id", "head", MX.point("raw")["z"].alias("z"))
+    rows = residuals(served.join(shown, "request_id"), pred="z")
+    return rows.select("request_id", "head", "objid", "sep_arcsec", "redshift", "z", "dz", "outlier")
