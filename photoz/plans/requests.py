@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import mixtures as MX
-from ..functions.columns import RAW_FIELDS
+from ..functions.columns import FEATURES, RAW_FIELDS
 from ..operators import images as IM
+from ..operators.distributions import two_sample_distance
+from ..operators.features import build_features
 from ..operators.metrics import residuals
+from ..operators.quantiles import exact_median
 from ..operators.sky import nearest_on_sky
 from ..session import scratch_path, table_path
 from ..sources.requests import decode_stamps, explode_images, parse_tabular, route
 from .catalog import frozen_catalog
 from .common import table
+from .features import training_table
 
 
 def _requests(spark, data_dir):
@@ -225,3 +230,26 @@ def audit_served_redshifts(spark: SparkSession, data_dir: str, radius_arcsec: fl
     served = _heads(spark, data_dir).select("request_id", "head", MX.point("raw")["z"].alias("z"))
     rows = residuals(served.join(shown, "request_id"), pred="z")
     return rows.select("request_id", "head", "objid", "sep_arcsec", "redshift", "z", "dz", "outlier")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the galaxies that users send still look like the training galaxies?  One row per model feature.
+
+    ``ks`` is the largest difference between the two distributions of the feature; rank 1 drifted most.
+    """
+    asked = build_features(parsed_requests(spark, data_dir).where("status = 'ok'"), "serve", keep=("request_id",))
+    pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("key"), F.col(f).cast("double").alias("value")) for f in FEATURES]))
+    path = scratch_path(spark, "feature_drift")
+    asked.select(F.lit(True).alias("first"), pairs).unionByName(
+        training_table(spark, data_dir).select(F.lit(False).alias("first"), pairs)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    medians = exact_median(rows, ["key", "first"], "value").groupBy("key").agg(
+        F.max(F.when(F.col("first"), F.col("median"))).alias("median_requests"),
+        F.max(F.when(~F.col("first"), F.col("median"))).alias("median_training"))
+    sent = rows.groupBy("key").agg(F.count_if("first").alias("sent"))
+    names = spark.createDataFrame([(f,) for f in FEATURES], "key string")
+    every = names.join(sent, "key", "left").join(two_sample_distance(rows), "key", "left").join(medians, "key", "left")
+    n = F.coalesce("n_first", F.lit(0))
+    order = Window.orderBy(F.col("ks").desc_nulls_last(), "key")  # one row per feature
+    return every.select(F.col("key").alias("feature"), n.alias("n_requests"), (1 - F.try_divide(n, "sent")).alias("share_missing"),
+                        "median_requests", "median_training", "ks", F.row_number().over(order).alias("rank"))
