@@ -91,14 +91,27 @@ def _compare(least: float):
         own, held = ids[~resident], ids[resident]
         linked = (vectors[~resident] @ vectors[resident].T >= least) & (own[:, None] != held)
         a, b = _forest(linked.copy())
-        counts = linked @ copies[resident].astype(np.float64)
-        some = counts > 0
-        return pa.table({"vec_id": np.concatenate([own[some], own[a]]),
+        counts = np.concatenate([linked @ copies[resident].astype(np.float64),
+                                 copies[~resident].astype(np.float64) @ (linked & ~_returned(table, resident))])
+        ids, some = np.concatenate([own, held]), counts > 0
+        return pa.table({"vec_id": np.concatenate([ids[some], own[a]]),
                          "n_links": np.concatenate([counts[some].astype(np.int64), np.zeros(len(a), np.int64)]),
                          "linked": pa.array([None] * int(some.sum()) + held[b].tolist(), pa.int64())})
     return run
 
 
+def _returned(table: pa.Table, resident: np.ndarray) -> np.ndarray:
+    """Whether each resident (column) visits the cell of each visitor (row), and so counts that link itself."""
+    homes, home = np.unique(table["own"].to_numpy()[~resident], return_inverse=True)
+    cells = table["cells"].combine_chunks().filter(pa.array(resident))
+    visited = cells.flatten().to_numpy()
+    at = np.searchsorted(homes, visited).clip(max=max(len(homes) - 1, 0))
+    known = homes[at] == visited if len(homes) else np.zeros(len(visited), bool)
+    visits = np.zeros((len(cells), len(homes)), bool)
+    visits[np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))[known], at[known]] = True
+    return visits[:, home].T
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 8, recall: float = 0.9999,
                            sample_rows: int = 20_000) -> DataFrame:
     """Link vectors (``vec_id, embedding, label``) of the same label whose cosine is ``least`` or more.
@@ -169,11 +182,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, codes: int =
     def every(count: str) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    row = [*place, "vec_id", "embedding", "copies"]
+    row = [*place, "vec_id", "embedding", "copies", "own"]
     residents = (visits.withColumn("cell", F.col("own")).join(blocks, place)
-                 .select(*row, F.lit(True).alias("resident"), block("held_blocks").alias("held"), every("came_blocks").alias("came")))
+                 .select(*row, "cells", F.lit(True).alias("resident"), block("held_blocks").alias("held"), every("came_blocks").alias("came")))
     visitors = (visits.withColumn("cell", F.explode("cells")).join(blocks, place)
-                .select(*row, F.lit(False).alias("resident"), every("held_blocks").alias("held"), block("came_blocks").alias("came")))
+                .select(*row, F.lit(None).cast("array<long>").alias("cells"), F.lit(False).alias("resident"), every("held_blocks").alias("held"), block("came_blocks").alias("came")))
     found = tables.save(residents.unionByName(visitors).groupBy(*place, "held", "came").applyInArrow(
         _compare(least), "vec_id long, n_links long, linked long"), "found")
 
