@@ -9,7 +9,6 @@ from photoz.llm.components import connected_components
 from photoz.llm.storage import Tables
 
 _MARKS = r"^(?:[ \t]*>)+"
-_LENGTHS = 4095
 
 
 def _normal(text: Column) -> Column:
@@ -29,23 +28,21 @@ def _at_level(lines: Column, keep) -> Column:
 
 
 def passage_keys(lines: Column, level: int) -> Column:
-    """One number for each distinct line, sentence and pair of neighbouring sentences at a level.
+    """``key``, a hash, and ``length`` in characters of each distinct line, sentence and pair of neighbouring sentences at a level.
 
     Sentences survive re-wrapping, lines survive a cut inside a sentence, and
-    pairs tell apart messages that share single sentences.  The last 12 bits
-    hold the length in characters (at most 4095), the others a hash.
+    pairs tell apart messages that share single sentences.
     """
     text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
     sentences = F.flatten(F.transform(F.split(text, r"\n\s*\n"), lambda p: F.filter(
         F.split(_normal(p), r"(?<=[.!?])\s+|(?<=[。！？])"), lambda x: x != "")))
     pairs = F.zip_with(sentences, F.slice(sentences, 2, F.greatest(F.size(sentences), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
     parts = F.concat(F.transform(F.split(text, "\n"), _normal), sentences, pairs)
-    return F.array_distinct(F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.shiftleft(F.xxhash64(x), 12).bitwiseOR(
-        F.least(F.length(x), F.lit(_LENGTHS)).cast("long"))))
+    return F.array_distinct(F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("key"), F.length(x).alias("length"))))
 
 
 def _characters(keys: Column) -> Column:
-    return F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total + key.bitwiseAND(F.lit(_LENGTHS)))
+    return F.aggregate(keys, F.lit(0).cast("long"), lambda total, part: total + part["length"])
 
 
 def link_quotations(messages: DataFrame, block: int = 4096) -> DataFrame:
@@ -80,7 +77,7 @@ def link_quotations(messages: DataFrame, block: int = 4096) -> DataFrame:
         key = lambda rank, value: F.struct(F.lit(asks).alias("asks"), F.lit(rank).cast("byte").alias("rank"), value.alias("key"))
         return F.when(F.col(passage) != "", F.concat(
             F.array(key(2, F.xxhash64(F.lit("whole"), passage, rest)), key(1, F.xxhash64(F.lit("bare"), passage))),
-            F.transform(parts, lambda x: key(0, x)))).otherwise(F.array())
+            F.transform(parts, lambda x: key(0, x["key"])))).otherwise(F.array())
 
     events = (parsed.select("message_id", F.explode(F.concat(keys(False, "own", "below", "said"), keys(True, "first", "deeper", "quoted"))).alias("e"))
               .select("message_id", "e.*").withColumn("range", F.floor(F.col("message_id") / block)))
