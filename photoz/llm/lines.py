@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,33 +40,43 @@ def _chain(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def aligned_lines(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
     """Positions in ``later`` of the blocks that it has in common with ``earlier``, by patience diff.
 
-    Lines that occur once in both anchor the alignment, and each anchor grows
-    over equal neighbours to a block.  What is left is aligned again, so moved
-    and repeated blocks are found too.  Blocks of fewer than ``least`` words stay.
+    Lines that occur once in both documents anchor the alignment: first the longest
+    chain of them in the same order, then those that moved.  Each anchor grows over equal
+    neighbours to a block.  Lines that repeat anchor nothing, so a last walk follows what is
+    left of them through the earlier document.  Blocks of fewer than ``least`` words stay.
     """
-    place: dict[int, int] = {}
-    for j, line in enumerate(earlier):
-        place.setdefault(line, j)
+    here, there = Counter(later), Counter(earlier)
+    place = {line: j for j, line in reversed(list(enumerate(earlier)))}
+    follow = {pair: j for j, pair in reversed(list(enumerate(zip(earlier, earlier[1:]))))}
     open_ = [line in place for line in later]
     found: list[int] = []
-    while True:
-        first: dict[int, int] = {}
-        for i, line in enumerate(later):
-            if open_[i] and words[i]:
-                first.setdefault(line, i)
-        if not first:
-            return sorted(found)
-        for i, j in _chain([(i, place[line]) for line, i in first.items()]):
-            if not open_[i]:
-                continue
-            start, end = i, i + 1
-            while start and open_[start - 1] and j - (i - start) > 0 and later[start - 1] == earlier[j - (i - start) - 1]:
-                start -= 1
+
+    def close(start: int, end: int) -> None:
+        open_[start:end] = [False] * (end - start)
+        if sum(words[start:end]) >= least:
+            found.extend(range(start, end))
+
+    anchors = [(i, place[line]) for i, line in enumerate(later) if words[i] and here[line] == there[line] == 1]
+    for i, j in _chain(anchors) + anchors:
+        if not open_[i]:
+            continue
+        start, end = i, i + 1
+        while start and open_[start - 1] and j - (i - start) > 0 and later[start - 1] == earlier[j - (i - start) - 1]:
+            start -= 1
+        while end < len(later) and open_[end] and j + end - i < len(earlier) and later[end] == earlier[j + end - i]:
+            end += 1
+        close(start, end)
+
+    i = 0
+    while i < len(later):
+        end = i + 1
+        if open_[i] and words[i]:
+            j = follow.get((later[i], later[end]) if end < len(later) else None, place[later[i]])
             while end < len(later) and open_[end] and j + end - i < len(earlier) and later[end] == earlier[j + end - i]:
                 end += 1
-            open_[start:end] = [False] * (end - start)
-            if sum(words[start:end]) >= least:
-                found.extend(range(start, end))
+            close(i, end)
+        i = end
+    return sorted(found)
 
 
 def line_size(line: bytes, least: int) -> int:

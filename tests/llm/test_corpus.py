@@ -80,6 +80,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _, _ in odd)
 
 
+def test_near_vectors_count_links_on_both_sides(spark):
+    """Pairs that differ along few directions, which only one of the two may find by visiting the other's cell."""
+    draw = np.random.default_rng(9)
+    first = draw.normal(size=(1500, 32))
+    second = first.copy()
+    second[:, :3] += draw.normal(scale=1.1, size=(1500, 3))
+    points = np.concatenate([first, second])
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(
+        [(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int"), 0.93)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert [r["n_links"] for r in got.orderBy("vec_id").collect()] == linked.tolist()
+
+
 def test_quality_learns_labels(spark):
     texts = [" ".join(made_up(60, i)) if i % 2 else " ".join(f"{w}!!" for w in made_up(60, i)) for i in range(300)]
     docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)] + [(900, None, None, 1), (901, "", None, 1)], DOCS)
@@ -227,6 +241,24 @@ def test_word_encoder_forgets_and_still_agrees():
         assert encode(pa.array([text, text]))[0].tolist() == 2 * plain.encode(text, add_special_tokens=False).ids
 
 
+def test_long_quotations_name_the_message_that_covers_most(spark):
+    """Made-up messages: one quotes much of the first and less of the second, both far beyond a few thousand characters."""
+    long, short = (" ".join(made_up(n, n)) for n in (5000, 2200))
+    rows = [(1, f"{long}\nown end"), (2, f"{short}\nanother end"), (3, f"> {long}\nyes\n> {short}\nno")]
+    linked = threads.link_quotations(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {r["message_id"]: r["parent_id"] for r in linked.collect()} == {1: None, 2: None, 3: 1}
+
+
+def test_alignment_anchors_on_unique_lines():
+    words = [5] * 20
+    assert lines.aligned_lines([1, 2, 3, 9], [7, 1, 2, 3], words, 5) == [0, 1, 2]
+    assert lines.aligned_lines([4, 5, 8, 1, 2], [1, 2, 0, 4, 5], words, 10) == [0, 1, 3, 4]  # moved blocks
+    assert lines.aligned_lines([6, 6, 9, 6], [6, 0], words, 5) == [0, 1, 3]  # repeats
+    assert lines.aligned_lines([6, 1, 6, 2], [6, 1, 0, 6, 2], [2] * 4, 4) == [0, 1, 2, 3]  # the copy of 6 before 2 is the second
+    assert lines.aligned_lines([1, 9, 2], [1, 2], [2] * 3, 4) == []
+    assert len(lines.aligned_lines([1] * 50_000, [1] * 3, [5] * 50_000, 5)) == 50_000
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     a, b, c = (" ".join(made_up(60, n)) for n in (1, 2, 3))
     rows = [(1, f"{a}\n{b}\nown line of the first document"), (2, f"{b}\nsomething that only this document says\n{a}"),
