@@ -136,6 +136,18 @@ def fit_pieces(words: DataFrame, lattice: Lattice, scores: np.ndarray, n_ends: i
     return scores
 
 
+def _frequent_from(weighed: DataFrame) -> float:
+    """The lowest ``base`` from which on there are no more than ``FREQUENT_WORDS`` words, in steps of a fiftieth."""
+    steps = weighed.groupBy(F.floor(F.col("base") * 50).alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    least, total = float("inf"), 0
+    for step, n in steps:
+        total += n
+        if total > FREQUENT_WORDS:
+            break
+        least = step / 50
+    return least
+
+
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text`` and the boolean ``held_out``), learning from those not held out.
 
@@ -176,7 +188,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     names = ["key", "known", "base", "score", "inside"]
     kinds = "key long, known long, base double, score double, inside double"
     weighed = tables.save(words.mapInArrow(weigh, kinds), "weighed")
-    top = weighed.orderBy(F.desc("base"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
+    top = weighed.where(F.col("base") >= _frequent_from(weighed)).toPandas().sort_values("key")
     frequent = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top[names[1:]].to_numpy(float)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
