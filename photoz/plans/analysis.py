@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from ..functions.columns import FEATURES, present
 from ..operators.analysis import correlation_long, histogram
 from ..operators.metrics import hard_flag
+from ..operators.information import nearest_neighbour_information
 from ..operators.quantiles import exact_percentiles
 from .catalog import frozen_catalog
 from .common import table
@@ -211,31 +212,7 @@ def pair_density(spark: SparkSession, data_dir: str, cols=PAIR_COLUMNS, bins: in
                          "count", "density").unionByName(kde)
 
 
-def mutual_information(spark: SparkSession, data_dir: str, bins: int = 20, accuracy: int = 10000) -> DataFrame:
-    """Binned mutual information (nats) of each training feature with redshift.
-
-    Each variable is cut into ``bins`` equal-frequency bins from Spark's
-    quantile sketch; ``MI = sum p(x,y) ln(p(x,y) / (p(x) p(y)))`` over the
-    joint bin counts.  One aggregation for the cuts, one for the counts.
-    """
-    train = training_table(spark, data_dir)
-    probs = [i / bins for i in range(1, bins)]
-    cols = list(FEATURES) + ["redshift"]
-    cuts = train.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in cols])
-    rows = train.withColumn("_k", F.lit(1)).join(F.broadcast(cuts.select(
-        *[F.col(c).alias(f"cut_{c}") for c in cols]).withColumn("_k", F.lit(1))), "_k")
-
-    def bin_of(c):
-        return F.size(F.filter(F.col(f"cut_{c}"), lambda t: t < F.col(c)))
-
-    binned = rows.select(bin_of("redshift").alias("by"), *[bin_of(c).alias(f"b_{c}") for c in FEATURES])
-    arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"b_{f}").alias("bx")) for f in FEATURES])
-    joint = binned.select("by", F.inline(arr)).groupBy("feature", "bx", "by").agg(F.count(F.lit(1)).alias("n"))
-    wf = Window.partitionBy("feature")
-    px = Window.partitionBy("feature", "bx")
-    py = Window.partitionBy("feature", "by")
-    j = (joint.withColumn("N", F.sum("n").over(wf)).withColumn("nx", F.sum("n").over(px))
-              .withColumn("ny", F.sum("n").over(py)))
-    term = (F.col("n") / F.col("N")) * F.log(F.col("n") * F.col("N") / (F.col("nx") * F.col("ny")))
-    mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))
-    return _rank_by_abs(mi, "mi", "feature")
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information (nats) of each training feature with redshift, which also sees nonlinear dependence."""
+    found = nearest_neighbour_information(training_table(spark, data_dir), FEATURES, "redshift", "objid")
+    return _rank_by_abs(found, "mi", "feature")
