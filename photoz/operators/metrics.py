@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .quantiles import exact_median
+from .quantiles import exact_median, join_groups
 
 MODELS = ("HGB", "RF", "MLP")
 OUTLIER_THRESHOLD = 0.05
@@ -94,8 +94,8 @@ def photoz_metrics(df: DataFrame, by=(), threshold: float = OUTLIER_THRESHOLD,
         F.count(F.lit(1)).alias("n"),
         F.avg("_ae").alias("mae"),
         F.count_if(F.abs(F.col("_dz")) > F.lit(threshold)).alias("n_outliers"))
-    med = exact_median(rows, keys, "_dz", "bias")
-    dev = rows.join(med, keys).withColumn("_ad", F.abs(F.col("_dz") - F.col("bias")))
+    med = exact_median(rows, keys, "_dz", "bias").checkpoint()
+    dev = join_groups(rows, med, keys).withColumn("_ad", F.abs(F.col("_dz") - F.col("bias")))
     mad = exact_median(dev, keys, "_ad", "_mad")
     out = (base.join(med, keys, "left").join(mad, keys, "left")
                .select(*keys, "n", "mae", (F.lit(MAD_SCALE) * F.col("_mad")).alias("sigma_mad"),

@@ -1,32 +1,60 @@
-"""Exact grouped percentiles that never hold an unbounded group in one task.
+"""Exact grouped percentiles by counting in narrowing ranges of values.
 
 Spark's ``median``/``percentile`` aggregates keep every distinct value of a
-group in one buffer.  Here a group whose size is at most ``direct_limit`` is
-resolved from its sorted values, which is bounded by that limit; larger groups
-are ranked with :func:`photoz.operators.ranking.global_rank` over
-``(group keys, value)`` and only the rows at the wanted order statistics are
-kept.  Percentiles interpolate linearly between order statistics (rank
-``p * (n - 1)``), so ``p = 0.5`` is the median with the middle mean for even
-counts.  NULL and NaN values are skipped.
+group in one buffer.  Here each wanted rank has a range of values that holds it.
+While a range holds more than ``gather`` values, its values are counted in equal
+bins and the range shrinks to the bin with the rank.  Nothing is sorted or collected
+until a range is down to ``gather`` values, so a group may be of any size, and
+only counts are shuffled.  Percentiles interpolate linearly between
+order statistics (rank ``p * (n - 1)``), so ``p = 0.5`` is the median with the
+middle mean for even counts.  NULL and NaN values are skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from .ranking import global_rank
+from ..session import checkpoint_root
 
-DIRECT_LIMIT = 1_000_000
+GATHER = 50_000
+BINS = 1000
+SMALL_ROWS = 50_000
 
 
-def _pick(arr, pos):
-    # 0-based position into a sorted array column.
-    return F.element_at(arr, (pos + 1).cast("int"))
+def join_groups(rows: DataFrame, groups: DataFrame, keys, count: int | None = None) -> DataFrame:
+    """Add the columns of ``groups`` by its keys, where NULL is a group like any other.
 
-
-def exact_percentiles(df: DataFrame, keys, value: str, probs=(0.5,), names=None,
-                      direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+    Groups may hold very many rows each, so a table of at most ``SMALL_ROWS`` groups is sent to
+    the rows instead of shuffling them; ``count`` is its number of rows, if known.
+    """
+    keys = list(keys)
+    count = groups.count() if count is None else count
+    right = groups.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return rows.join(F.broadcast(right) if count <= SMALL_ROWS else right, same).drop(*[f"_key_{k}" for k in keys])
+
+
+def _narrowed(vals: DataFrame, ranks: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """``ranks`` with each range cut down to the bin that holds its rank."""
+    ranges = ranks.select(*keys, "_lo", "_hi").distinct()
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    width = hi / 2 - lo / 2
+    inner = F.when(width < float("inf"), F.least(F.floor((v / 2 - lo / 2) / width * BINS), F.lit(BINS - 1))).otherwise(0)
+    bin_ = F.when(v == lo, -1).when(v == hi, BINS).otherwise(inner)  # ends have bins of their own, so ranges always shrink
+    counted = (join_groups(vals, ranges, keys, count).where((v >= lo) & (v <= hi)).groupBy(*keys, "_lo", "_hi", bin_.alias("_bin"))
+               .agg(F.count("*").alias("_in"), F.min("_v").alias("_from"), F.max("_v").alias("_to")))
+    upto = F.sum("_in").over(Window.partitionBy(*keys, "_lo", "_hi").orderBy("_bin"))
+    bins = counted.withColumn("_before", upto - F.col("_in")).withColumnsRenamed({"_lo": "_l", "_hi": "_h"})
+    at = F.col("_rank") - F.col("_below")
+    held = join_groups(ranks.drop("_inside"), bins, keys, count * BINS).where(
+        (F.col("_l") == lo) & (F.col("_h") == hi) & (at >= F.col("_before")) & (at < F.col("_before") + F.col("_in")))
+    return held.select(*keys, "_n", "_rank", (F.col("_below") + F.col("_before")).alias("_below"), F.col("_in").alias("_inside"),
+                       F.col("_from").alias("_lo"), F.col("_to").alias("_hi"))
+
+
+def exact_percentiles(df: DataFrame, keys, value: str, probs=(0.5,), names=None, gather: int = GATHER) -> DataFrame:
     """One row per group: ``keys`` plus one column per probability.
 
     ``names`` default to ``p0, p1, ...``.  Groups with no valid values are
@@ -35,67 +63,37 @@ def exact_percentiles(df: DataFrame, keys, value: str, probs=(0.5,), names=None,
     keys = list(keys)
     names = list(names) if names else [f"p{i}" for i in range(len(probs))]
     if not keys:
-        out = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names,
-                                direct_limit)
-        return out.drop("_all")
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0]
-    if largest is None:
-        spark = df.sparkSession
-        schema = df.select(*keys).schema
-        for nm in names:
-            schema = schema.add(nm, "double")
-        return spark.createDataFrame([], schema)
-    if largest <= direct_limit:
-        grouped = vals.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_a"),
-                                          F.count(F.lit(1)).alias("_n"))
-        outs = []
-        for p, nm in zip(probs, names):
-            h = (F.col("_n") - 1) * F.lit(float(p))
-            lo, hi = F.floor(h), F.ceil(h)
-            x_lo, x_hi = _pick(F.col("_a"), lo), _pick(F.col("_a"), hi)
-            outs.append((x_lo + (h - lo) * (x_hi - x_lo)).alias(nm))
-        return grouped.select(*keys, *outs)
-    return _ranked_percentiles(vals, sizes, keys, probs, names)
-
-
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the columns of ``groups`` by its keys, where NULL is a group like any other."""
-    right = groups.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    return rows.join(right, same).drop(*[f"_key_{k}" for k in keys])
-
-
-def _ranked_percentiles(vals, sizes, keys, probs, names):
-    # Global rank over (keys, value); the per-group rank is the global rank
-    # minus the group's first global rank.  A tie-breaking id makes the order
-    # total without changing which values sit at each rank.
-    ranked = global_rank(vals.withColumn("_tb", F.monotonically_increasing_id()),
-                         [*keys, "_v", "_tb"], "_g")
-    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
-    groups = _join_groups(firsts, sizes, keys)
-    with_n = _join_groups(ranked, groups, keys).withColumn("_r", F.col("_g") - F.col("_g0"))
-    wanted = []
-    for i, p in enumerate(probs):
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        wanted.append((F.col("_r") == F.floor(h)) | (F.col("_r") == F.ceil(h)))
-    cond = wanted[0]
-    for w in wanted[1:]:
-        cond = cond | w
-    picked = with_n.where(cond).select(*keys, "_n", "_r", "_v")
-    aggs = []
-    for p, nm in zip(probs, names):
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        x_lo = F.max(F.when(F.col("_r") == F.floor(h), F.col("_v")))
-        x_hi = F.max(F.when(F.col("_r") == F.ceil(h), F.col("_v")))
-        frac = F.max(h - F.floor(h))
-        aggs.append((x_lo + frac * (x_hi - x_lo)).alias(nm))
-    return picked.groupBy(*keys).agg(*aggs)
-
-
-def exact_median(df: DataFrame, keys, value: str, name: str = "median",
-                 direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+        return exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, gather).drop("_all")
+    checkpoint_root(df.sparkSession)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    place = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= gather:  # every group is a range that is small enough
+        whole = vals.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_a"), F.count("*").alias("_n"))
+        low, high = ([F.get("_a", f(h).cast("int")) for h in place] for f in (F.floor, F.ceil))
+        return whole.select(*keys, *[(a + (h - F.floor(h)) * (b - a)).alias(name) for a, b, h, name in zip(low, high, place, names)])
+    wanted = F.array_distinct(F.array(*[f(h) for h in place for f in (F.floor, F.ceil)]))
+    ranks = sizes.select("*", F.explode(wanted).alias("_rank"), F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_inside"))
+    while True:
+        ranks = ranks.checkpoint()
+        wide = F.when(F.col("_lo") < F.col("_hi"), F.col("_inside"))
+        count, largest = ranks.agg(F.count("*"), F.max(wide)).first()
+        if (largest or 0) <= gather:
+            break
+        ranks = _narrowed(vals, ranks, keys, count)
+    ranges = ranks.where("_lo < _hi").select(*keys, "_lo", "_hi").distinct()
+    lists = (join_groups(vals, ranges, keys, count).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+             .groupBy(*keys, F.col("_lo").alias("_l"), F.col("_hi").alias("_h")).agg(F.array_sort(F.collect_list("_v")).alias("_a")))
+    at = F.get("_a", (F.col("_rank") - F.col("_below")).cast("int"))
+    found = (join_groups(ranks, lists, keys, count).where("_l = _lo and _h = _hi").select(*keys, "_n", "_rank", at.alias("_x"))
+             .union(ranks.where("_lo = _hi").select(*keys, "_n", "_rank", "_lo")))
+    outs = []
+    for h, name in zip(place, names):
+        low, high = (F.max(F.when(F.col("_rank") == f(h), F.col("_x"))) for f in (F.floor, F.ceil))
+        outs.append((low + F.max(h - F.floor(h)) * (high - low)).alias(name))
+    return found.groupBy(*keys).agg(*outs)
+
+
+def exact_median(df: DataFrame, keys, value: str, name: str = "median", gather: int = GATHER) -> DataFrame:
     """Exact grouped median (middle mean for even counts)."""
-    return exact_percentiles(df, keys, value, (0.5,), (name,), direct_limit)
+    return exact_percentiles(df, keys, value, (0.5,), (name,), gather)

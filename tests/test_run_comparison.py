@@ -46,7 +46,7 @@ def test_equal_bounds_fill_the_first_bin(spark):
 def test_large_groups_keep_null_keys(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "k string, v double")
     for limit in (1, 100):
-        assert {r["k"]: r["p0"] for r in exact_percentiles(df, ["k"], "v", direct_limit=limit).collect()} == {None: 2.0, "a": 5.0}
+        assert {r["k"]: r["p0"] for r in exact_percentiles(df, ["k"], "v", gather=limit).collect()} == {None: 2.0, "a": 5.0}
 
 
 def test_stream_returns_requests_of_any_age(spark, sf001, tmp_path):
