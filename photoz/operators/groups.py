@@ -30,6 +30,14 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that keeps both sides on the executors.
+
+    Files of points compress so well that Spark would take large tables for small ones and send them through its driver.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (``a``, ``b``) with the smallest node that it can reach: ``node, label``.
 
@@ -46,12 +54,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         if total == before:
             return labels
         before = total
-        near = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("label").alias("near"))
-        known = labels.join(near, "node")
+        near = _join(both, labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("label").alias("near"))
+        known = _join(labels, near, "node")
         handed = known.groupBy("label").agg(F.min("near").alias("handed")).withColumnRenamed("label", "node")
-        hooked = known.join(handed, "node", "left").select("node", F.least("label", "near", "handed").alias("label"))
+        hooked = _join(known, handed, "node", "left").select("node", F.least("label", "near", "handed").alias("label"))
         hooked = _saved(hooked, "hooked")
-        labels = hooked.join(hooked.toDF("label", "next"), "label").select("node", F.col("next").alias("label"))
+        labels = _join(hooked, hooked.toDF("label", "next"), "label").select("node", F.col("next").alias("label"))
 
 
 def _touch(a: str, b: str, link: float) -> Column:
@@ -78,20 +86,20 @@ def linked_groups(points: DataFrame, link: float) -> DataFrame:
     cubes = [F.floor(F.col(c) / side).alias(name) for c, name in zip(("x", "y", "z"), CUBE)]
     inside = _saved(points.where(placed).select("id", F.struct("x", "y", "z").alias("point"), *cubes), "points")
     cells = _saved(inside.groupBy(*CUBE).agg(F.min("id").alias("node"), F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")), "cubes")
-    chunks = _saved(inside.join(cells, CUBE).groupBy("node", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"), "chunks")
+    chunks = _saved(_join(inside, cells, CUBE).groupBy("node", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"), "chunks")
                     .agg(F.collect_list("point").alias("points")), "chunks")
 
     steps = F.explode(F.array(*[F.struct(*[F.lit(s).alias(c) for s, c in zip(step, CUBE)]) for step in AROUND]))
-    near = (cells.withColumn("step", steps).select(F.col("node").alias("a"), *[(F.col(c) + F.col(f"step.{c}")).alias(c) for c in CUBE])
-            .join(cells.select(F.col("node").alias("b"), *CUBE), CUBE).select("a", "b"))
+    around = cells.withColumn("step", steps).select(F.col("node").alias("a"), *[(F.col(c) + F.col(f"step.{c}")).alias(c) for c in CUBE])
+    near = _join(around, cells.select(F.col("node").alias("b"), *CUBE), CUBE).select("a", "b")
     left, right = (chunks.select(*[F.col(c).alias(f"{side}{c}" if c != "node" else side) for c in chunks.columns]) for side in ("a", "b"))
-    firsts = near.join(left.where("achunk = 0"), "a", "left").join(right.where("bchunk = 0"), "b", "left")
+    firsts = _join(_join(near, left.where("achunk = 0"), "a", "left"), right.where("bchunk = 0"), "b", "left")
     tried = _saved(firsts.select("a", "b", F.coalesce(_touch("apoints", "bpoints", link), F.lit(False)).alias("touch"),
                                  (F.coalesce("achunks", F.lit(2)) + F.coalesce("bchunks", F.lit(2)) > 2).alias("more")), "tried")
-    rest = tried.where("not touch and more").select("a", "b").join(left, "a").join(right, "b").where(_touch("apoints", "bpoints", link))
+    rest = _join(_join(tried.where("not touch and more").select("a", "b"), left, "a"), right, "b").where(_touch("apoints", "bpoints", link))
     links = tried.where("touch").select("a", "b").union(rest.select("a", "b").distinct())
 
-    named = cells.join(connected_components(links), "node", "left").select(*CUBE, F.coalesce("label", "node").alias("group_id"))
-    grouped = inside.join(named, CUBE).select("id", "group_id").union(points.where(~placed).select("id", F.col("id")))
+    named = _join(cells, connected_components(links), "node", "left").select(*CUBE, F.coalesce("label", "node").alias("group_id"))
+    grouped = _join(inside, named, CUBE).select("id", "group_id").union(points.where(~placed).select("id", F.col("id")))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("n_members"))
-    return grouped.join(sizes, "group_id").select("id", "group_id", "n_members")
+    return _join(grouped, sizes, "group_id").select("id", "group_id", "n_members")

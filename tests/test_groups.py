@@ -40,6 +40,14 @@ def test_components_of_a_shuffled_chain(spark):
     assert got == {**dict.fromkeys(range(200), 0), 500: 500, 501: 500, 502: 500}
 
 
+def test_groups_are_joined_on_the_executors(spark):
+    """Many points at few places make small files, which must not pass for small tables."""
+    points = spark.range(20_000).selectExpr("id", "double(id % 3) x", "0D y", "0D z")
+    found = linked_groups(points, 0.5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["group_id"], r["n_members"]) for r in found.distinct().collect()} == {(0, 6667), (1, 6667), (2, 6666)}
+
+
 def test_no_points(spark):
     assert linked_groups(spark.createDataFrame([], "id long, x double, y double, z double"), 1.0).count() == 0
 
