@@ -94,10 +94,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Tokens per document with a digest of their ids, verified against the SentencePiece library and by decoding.
 
+    Every document is decoded again; ``n_chars`` is the length of that text, which must equal the original.
     ``model`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece.with_id_digest(sentencepiece.encode_documents(read(spark, data_dir, "documents"), model))
+    decoded = sentencepiece.decode_documents(sentencepiece.encode_documents(read(spark, data_dir, "documents"), model), model)
+    restored = F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")
+    return sentencepiece.with_id_digest(decoded.select(
+        "doc_id", "ids", (F.col("verified") & restored).alias("verified"), F.length("text").cast("long").alias("n_chars")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

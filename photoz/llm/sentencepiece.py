@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photoz.llm.piece_model import BPE, UNKNOWN, USER_DEFINED, PieceModel, read_model
+from photoz.llm.piece_model import BPE, BYTE, UNKNOWN, USER_DEFINED, PieceModel, read_model
 from photoz.llm.tokens import WordEncoder
 from photoz.llm.words import code_words, text_slices
 from photoz.session import ship_package
 
 MARK = "▁"
+SLICE_IDS = 1_000_000
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -114,7 +115,7 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` of every document, and ``verified``.
+    """``doc_id``, the token ``ids`` of every document, ``verified``, and ``text_crc32``, of the text in UTF-8.
 
     ``model`` is the path of a SentencePiece model that every executor can read.
     ``verified`` tells whether the SentencePiece library gives the same ids and
@@ -129,27 +130,62 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                 pa.array(sound)], names=["doc_id", "ids", "verified"])
+                 pa.array(sound), pa.array([zlib.crc32(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.int64())],
+                names=["doc_id", "ids", "verified", "text_crc32"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids array<int>, verified boolean")
+        run, "doc_id long, ids array<int>, verified boolean, text_crc32 long")
+
+
+class PieceDecoder:
+    """Decodes many texts at once, by joining the bytes of their pieces."""
+
+    def __init__(self, path: str):
+        model = read_model(path)
+        self.model, self.prefix = model, model.add_dummy_prefix
+        self.pieces = pa.array([bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode()
+                                for p, kind in zip(model.pieces, model.kinds)], pa.binary())
+
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        bounds = ids.offsets.to_numpy()
+        pieces = self.pieces.take(ids.values.slice(bounds[0], bounds[-1] - bounds[0]))
+        parts = pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), pieces)
+        texts = pc.binary_join(parts, b"")
+        if self.prefix:
+            texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that were cut inside a character
+            tokenizer = build_tokenizer(self.model)
+            return pa.array(tokenizer.decode_batch([i or [] for i in ids.to_pylist()], skip_special_tokens=False), pa.string())
+
+
+@lru_cache(maxsize=1)
+def piece_decoder(path: str) -> PieceDecoder:
+    """The decoder for a model file, which a worker keeps from task to task."""
+    return PieceDecoder(path)
 
 
 def decode_documents(tokens: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and the ``text`` of every row of ``doc_id, ids``; null or no ids give an empty text."""
+    """Add the ``text`` that the ``ids`` of every row stand for; null or no ids give an empty text."""
     ship_package(tokens.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = build_tokenizer(read_model(model))
+        decode = piece_decoder(model)
         for batch in batches:
-            texts = tokenizer.decode_batch([ids or [] for ids in batch.column("ids").to_pylist()], skip_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            slices = batch.column("ids").offsets.to_numpy()[:-1] // SLICE_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([*part.columns, decode(part.column("ids"))], names=[*part.schema.names, "text"])
 
-    return tokens.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(run, "doc_id long, text string")
+    return tokens.mapInArrow(run, tokens.drop("text").schema.add("text", "string"))
 
 
 def with_id_digest(tokens: DataFrame) -> DataFrame:
-    """``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit numbers) in place of ``ids``."""
+    """``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit numbers) in place of ``ids``, before the other columns."""
+    kept = [c for c in tokens.columns if c not in ("doc_id", "ids")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
@@ -157,6 +193,9 @@ def with_id_digest(tokens: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
                  pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
-                 batch.column("verified")], names=["doc_id", "n_tokens", "ids_crc32", "verified"])
+                 *(batch.column(c) for c in kept)], names=["doc_id", "n_tokens", "ids_crc32", *kept])
 
-    return tokens.select("doc_id", "ids", "verified").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, verified boolean")
+    schema = tokens.select("doc_id").schema.add("n_tokens", "long").add("ids_crc32", "long")
+    for column in kept:
+        schema.add(tokens.schema[column])
+    return tokens.select("doc_id", "ids", *kept).mapInArrow(run, schema)

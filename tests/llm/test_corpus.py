@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from photoz.llm import (fingerprints, jobs, likelihood, lines, near_duplicates, near_vectors, neighbours, packing, quality, secrets,
                         sentencepiece, threads, tokens)
@@ -313,6 +314,24 @@ def test_every_document_meets_the_next(spark, blocks):
     assert sorted(map(tuple, out.collect())) == [(i, t, rows[(k + 1) % 23][1]) for k, (i, t) in enumerate(rows)]
 
 
+def test_sentencepiece_job_decodes_every_document(spark, docs, texts, tmp_path, monkeypatch):
+    docs.where("doc_id is not null").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in jobs.sentencepiece_tokens(spark, str(tmp_path)).collect()}
+    assert all(rows[i * 3]["verified"] and rows[i * 3]["n_chars"] == len(t or "") for i, t in enumerate(texts))
+
+    encode = sentencepiece.encode_documents
+    monkeypatch.setattr(sentencepiece, "encode_documents", lambda *a: encode(*a).withColumn("ids", F.expr("slice(ids, 2, 1000000)")))
+    cut = {r["doc_id"]: r["verified"] for r in jobs.sentencepiece_tokens(spark, str(tmp_path)).collect()}
+    assert all(cut[i * 3] == (not t) for i, t in enumerate(texts))
+
+
+def test_sentencepiece_decodes_ids_cut_inside_a_character(spark):
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    text = spark.createDataFrame([(1, "plain \U0001f9ff")], "doc_id long, text string")
+    cut = sentencepiece.encode_documents(text, path).withColumn("ids", F.expr("slice(ids, 1, size(ids) - 1)"))
+    assert sentencepiece.decode_documents(cut, path).first()["text"].startswith("plain \ufffd")
+
+
 def test_sentencepiece_round_trip(spark, docs, texts):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
     odd = spark.createDataFrame([(1000 + i, t, None, 1) for i, t in enumerate(
