@@ -98,10 +98,7 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None =
     ``model`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = sentencepiece.decode_documents(sentencepiece.encode_documents(read(spark, data_dir, "documents"), model), model)
-    restored = F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")
-    return sentencepiece.with_id_digest(decoded.select(
-        "doc_id", "ids", (F.col("verified") & restored).alias("verified"), F.length("text").cast("long").alias("n_chars")))
+    return sentencepiece.round_trip(read(spark, data_dir, "documents"), model)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -114,29 +114,6 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` of every document, ``verified``, and ``text_crc32``, of the text in UTF-8.
-
-    ``model`` is the path of a SentencePiece model that every executor can read.
-    ``verified`` tells whether the SentencePiece library gives the same ids and
-    they decode to the text again.  Null and empty texts have no ids.
-    """
-    ship_package(docs.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = piece_encoder(model)
-        for batch in text_slices(batches):
-            ids, sound = encode(batch.column("text"))
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                 pa.array(sound), pa.array([zlib.crc32(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.int64())],
-                names=["doc_id", "ids", "verified", "text_crc32"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids array<int>, verified boolean, text_crc32 long")
-
-
 class PieceDecoder:
     """Decodes many texts at once, by joining the bytes of their pieces."""
 
@@ -166,36 +143,70 @@ def piece_decoder(path: str) -> PieceDecoder:
     return PieceDecoder(path)
 
 
+def encoded(batches: Iterable[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, verified, text_crc32`` for batches of ``doc_id, text``."""
+    encode = piece_encoder(model)
+    for batch in text_slices(batches):
+        ids, sound = encode(batch.column("text"))
+        ends = np.cumsum([0, *map(len, ids)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
+             pa.array(sound), _checksums(batch.column("text"))], names=["doc_id", "ids", "verified", "text_crc32"])
+
+
+def decoded(batches: Iterable[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    """Batches with ``ids``, cut to slices that have a ``text`` too."""
+    decode = piece_decoder(model)
+    for batch in batches:
+        slices = batch.column("ids").offsets.to_numpy()[:-1] // SLICE_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            yield pa.RecordBatch.from_arrays([*part.columns, decode(part.column("ids"))], names=[*part.schema.names, "text"])
+
+
+def digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and checksums in place of ids and decoded texts, which must have the checksum of the original."""
+    for batch in batches:
+        ids, text = batch.column("ids"), batch.column("text")
+        data, bounds = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B"), ids.offsets.to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
+             pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
+             pc.and_(batch.column("verified"), pc.equal(_checksums(text), batch.column("text_crc32"))),
+             pc.utf8_length(text).cast(pa.int64())], names=["doc_id", "n_tokens", "ids_crc32", "verified", "n_chars"])
+
+
+def _checksums(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    ship_package(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def encode_documents(docs: DataFrame, model: str) -> DataFrame:
+    """``doc_id``, the token ``ids`` of every document, ``verified``, and ``text_crc32``, of the text in UTF-8.
+
+    ``model`` is the path of a SentencePiece model that every executor can read.
+    ``verified`` tells whether the SentencePiece library gives the same ids and
+    they decode to the text again.  Null and empty texts have no ids.
+    """
+    return _texts(docs).mapInArrow(lambda batches: encoded(batches, model), "doc_id long, ids array<int>, verified boolean, text_crc32 long")
+
+
 def decode_documents(tokens: DataFrame, model: str) -> DataFrame:
     """Add the ``text`` that the ``ids`` of every row stand for; null or no ids give an empty text."""
     ship_package(tokens.sparkSession)
+    return tokens.mapInArrow(lambda batches: decoded(batches, model), tokens.drop("text").schema.add("text", "string"))
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = piece_decoder(model)
-        for batch in batches:
-            slices = batch.column("ids").offsets.to_numpy()[:-1] // SLICE_IDS
-            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
-            for start, end in zip(cuts, cuts[1:]):
-                part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([*part.columns, decode(part.column("ids"))], names=[*part.schema.names, "text"])
-
-    return tokens.mapInArrow(run, tokens.drop("text").schema.add("text", "string"))
-
-
-def with_id_digest(tokens: DataFrame) -> DataFrame:
-    """``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit numbers) in place of ``ids``, before the other columns."""
-    kept = [c for c in tokens.columns if c not in ("doc_id", "ids")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            data, bounds = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B"), ids.offsets.to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
-                 pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
-                 *(batch.column(c) for c in kept)], names=["doc_id", "n_tokens", "ids_crc32", *kept])
-
-    schema = tokens.select("doc_id").schema.add("n_tokens", "long").add("ids_crc32", "long")
-    for column in kept:
-        schema.add(tokens.schema[column])
-    return tokens.select("doc_id", "ids", *kept).mapInArrow(run, schema)
+def round_trip(docs: DataFrame, model: str) -> DataFrame:
+    """Encode every document and decode it again: ``doc_id, n_tokens, ids_crc32, verified, n_chars``.
+
+    ``ids_crc32`` is that of the ids as little-endian 32-bit numbers, ``n_chars`` the length of the decoded text, and
+    ``verified`` also needs that text to be the original.  One worker does it all, so ids and texts never leave it.
+    """
+    return _texts(docs).mapInArrow(lambda batches: digested(decoded(encoded(batches, model), model)),
+                                   "doc_id long, n_tokens long, ids_crc32 long, verified boolean, n_chars long")

@@ -314,15 +314,15 @@ def test_every_document_meets_the_next(spark, blocks):
     assert sorted(map(tuple, out.collect())) == [(i, t, rows[(k + 1) % 23][1]) for k, (i, t) in enumerate(rows)]
 
 
-def test_sentencepiece_job_decodes_every_document(spark, docs, texts, tmp_path, monkeypatch):
+def test_sentencepiece_job_decodes_every_document(spark, docs, texts, tmp_path):
     docs.where("doc_id is not null").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r["doc_id"]: r for r in jobs.sentencepiece_tokens(spark, str(tmp_path)).collect()}
     assert all(rows[i * 3]["verified"] and rows[i * 3]["n_chars"] == len(t or "") for i, t in enumerate(texts))
 
-    encode = sentencepiece.encode_documents
-    monkeypatch.setattr(sentencepiece, "encode_documents", lambda *a: encode(*a).withColumn("ids", F.expr("slice(ids, 2, 1000000)")))
-    cut = {r["doc_id"]: r["verified"] for r in jobs.sentencepiece_tokens(spark, str(tmp_path)).collect()}
-    assert all(cut[i * 3] == (not t) for i, t in enumerate(texts))
+    model = f"{TOKENIZERS}/piece_bpe_32k.model"
+    batch = next(sentencepiece.encoded([pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words", ""]})], model))
+    short = batch.set_column(1, "ids", pa.array([ids[1:] for ids in batch.column("ids").to_pylist()], pa.list_(pa.int32())))
+    assert next(sentencepiece.digested(sentencepiece.decoded([short], model))).column("verified").to_pylist() == [False, True]
 
 
 def test_sentencepiece_decodes_ids_cut_inside_a_character(spark):
