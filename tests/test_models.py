@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,21 @@ def test_out_of_fold_never_sees_its_fold(spark):
         assert pred == max(f for f in (0, 1, 2) if f != fold)
 
 
+def test_folds_are_fitted_at_the_same_time(spark):
+    together = threading.Barrier(3)
+
+    class Waiting:
+        """Can be fitted only while the other folds are being fitted."""
+
+        def __init__(self, train):
+            together.wait(timeout=60)
+
+        def predict(self, d, out="pred"):
+            return d.withColumn(out, F.lit(0.0))
+
+    assert TR.cross_val_predict(_planted(spark), Waiting, "waiting", ["a"]).count() == 600
+
+
 def test_mlp_learns_planted_signal(spark):
     df = _planted(spark, n=3000)
     model = MLP.fit_mlp(df, ["a", "b"], layers=(16, 8), max_epochs=60, batch=128)
