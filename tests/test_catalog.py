@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from photoz.operators import catalog as C
 from photoz.plans import catalog
-from photoz.plans.common import reference_sql
+from photoz.plans.common import reference_sql, table
 
 from .oracle import assert_same
 
@@ -70,3 +71,23 @@ def test_nested_subsets_nest(spark, sf01):
 def test_sample_other_seed_is_exact(spark, sf01):
     rows = catalog.sample_galaxies(spark, sf01, n=123, seed=7).collect()
     assert len(rows) == 123 and len({r.objid for r in rows}) == 123
+
+
+def test_only_ids_are_ranked_for_the_random_order(spark, sf001, tmp_path, monkeypatch):
+    ranked = []
+    seeded_rank = C.seeded_rank
+    monkeypatch.setattr(C, "seeded_rank", lambda df, *rest: (ranked.append(df.columns), seeded_rank(df, *rest))[1])
+    catalog.freeze_catalog(spark, sf001, path=str(tmp_path / "e"))
+    assert ranked == [["objid"]]
+
+
+def test_wide_rows_are_compiled(spark, sf001):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    try:
+        for given, kept in ("65535", "8000"), ("4000", "4000"):
+            spark.conf.set(setting, given)
+            table(spark, sf001, "photo_obj")
+            assert spark.conf.get(setting) == kept
+    finally:
+        spark.conf.set(setting, before)
