@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from photoz.operators.forest import fit_forest
+from photoz.operators.forest import Splitter, fit_forest
 from photoz.operators.training import feature_importances
 
 
@@ -45,3 +45,21 @@ def test_leaves_keep_their_least_rows_and_missing_values_go_right(spark):
     assert pred[1.0] == pytest.approx(1) and pred[None] == pytest.approx(3)
     model = fit_forest(data, ("a",), trees=5, min_leaf=1000)
     assert (model.feature == -1).all() and 1 < model.value[0, 0] < 3
+
+
+def test_only_the_smaller_side_of_a_split_is_added_up(monkeypatch):
+    counted = []
+    add_up = Splitter.add_up
+    monkeypatch.setattr(Splitter, "add_up", lambda self, sums, x, *rest: (counted.append(x.shape[1]), add_up(self, sums, x, *rest)))
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 32, (4, 2000)).astype(np.uint8)
+    y = x[0] + 0.5 * x[1] + draw.normal(size=2000)
+    splits, leaves = Splitter(4, 32, 6, 2, 4, 1).grow(x, y, np.ones(2000), 1, 0)
+    assert counted[0] == 2000 and len(counted) == 6 and max(counted[1:]) <= 1000
+    nodes, by, cut, _ = splits
+    at = np.ones(2000, int)
+    for node, f, c in sorted(zip(nodes.tolist(), by.tolist(), cut.tolist())):
+        at[at == node] = 2 * node + (x[f, at == node] > c)
+    for node in np.unique(at):
+        end = node << (7 - int(node).bit_length())
+        assert leaves[1][leaves[0] == end] == pytest.approx(y[at == node].mean())
