@@ -3,8 +3,10 @@ import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from photoz.plans import requests as R
+from photoz.streaming import requests as SR
 
 
 def test_stream_restart_equals_batch(spark, sf01):
@@ -60,3 +62,16 @@ def test_traffic_counts_once_in_any_order(spark, sf01):
         want[key] = (n + 1, max(delay, (r["received_at"] - r["sent_at"]).total_seconds()))
     got = {(r["hour"].to_pydatetime(), r["outcome"]): (r["n"], r["max_delay_s"]) for r in again.toPandas().to_dict("records")}
     assert got == want
+
+
+def test_the_task_that_writes_counts_does_not_hold_all_state(spark, tmp_path):
+    """The current counts reach their writer through a shuffle of their own."""
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(20).repartition(2).write.parquet(source)
+    counts = spark.readStream.schema("id long").parquet(source).groupBy((F.col("id") % 3).alias("k")).count()
+    query = SR.keep_current(counts, out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    assert sorted(map(tuple, SR.read_current(spark, out, counts.schema).collect())) == [(0, 7), (1, 7), (2, 6)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert len([s for s in stages if s and s.numTasks == int(spark.conf.get("spark.sql.shuffle.partitions"))]) == 1
