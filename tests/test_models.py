@@ -82,6 +82,17 @@ def test_mlp_learns_planted_signal(spark):
     assert np.sqrt((resid ** 2).mean()) < 0.5 * pdf["redshift"].std()
 
 
+def test_mlp_learns_in_single_precision(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(MLP.averaging, "train", lambda rows, start, *rest, **options: (
+        seen.append(rows.schema["x"].dataType.simpleString()), MLP.averaging.Fitted(start, 0, 0.0))[1])
+    MLP.fit_mlp(_planted(spark, n=50), ["a", "b"], layers=(4,))
+    assert seen == ["array<float>"]
+    params = [p.astype(np.float32) for p in MLP.init_params([2, 4, 15], 1)]
+    found = MLP.gradients(params, np.ones((3, 2), np.float32), np.ones(3, np.float32), 1e-4, "mdn", 5)
+    assert {g.dtype for g in found} == {np.dtype(np.float32)}
+
+
 def test_mixture_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     params = MLP.init_params([4, 6, 15], 1)
